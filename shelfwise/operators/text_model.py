@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.operators import keywords as kw
 from shelfwise.operators import naive_bayes as nb
+from shelfwise.session import path_exists
 
 _PARTS = ("idf", "vocabulary", "likelihoods", "meta")
 
@@ -37,7 +38,7 @@ class TextModel:
     def save(self, path: str, overwrite: bool = False) -> None:
         """Write the model as one directory; an existing one is kept unless ``overwrite``."""
         spark = self.idf.sparkSession
-        if not overwrite and _exists(spark, path):
+        if not overwrite and path_exists(spark, path):
             raise FileExistsError(f"text model directory already exists: {path}")
         mode = "overwrite" if overwrite else "errorifexists"
         self.idf.write.mode(mode).parquet(f"{path}/idf")
@@ -60,12 +61,6 @@ class TextModel:
         )
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
-
-
 def fit_text_model(corpus: DataFrame, training: DataFrame, keys: Sequence[str], text: str,
                    vocabulary: DataFrame | None = None, top_k: int = kw.TOP_K,
                    vocabulary_size: int = kw.VOCABULARY_SIZE) -> TextModel:

@@ -15,6 +15,8 @@ FROM book_ratings
 WHERE user_no IS NOT NULL AND user_no <> '' AND book_id IS NOT NULL AND rating BETWEEN 1 AND 5
 """
 
+DISTINCT_VALID_RATINGS_SQL = f"SELECT DISTINCT * FROM ({VALID_RATINGS_SQL})"
+
 QUARANTINED_RATINGS_SQL = """
 SELECT user_no, book_id, rating, rated_at, ingested_at, channel,
        CASE WHEN user_no IS NULL OR user_no = '' THEN 'missing_user'
@@ -220,3 +222,20 @@ def training_mse(spark: SparkSession, tables_dir: str) -> DataFrame:
 def mse_with_repeated_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Training error with a pair rated k times weighted k squared times."""
     return factors.mse_with_repeated_pairs(join_actual_predicted(spark, tables_dir))
+
+
+def approx_top_books(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate top-300 books of every indexed user under the formula model."""
+    from shelfwise.operators import retrieval
+
+    model, _, users, books = fixed_model(spark, tables_dir)
+    return retrieval.decode_top_books(retrieval.top_books(model, retrieval.TOP_N), users, books)
+
+
+def recommend_top_books(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Top-300 books of every user under ALS fitted on the valid ratings."""
+    from shelfwise.operators import retrieval
+
+    encoded, users, books = _encoded(spark, tables_dir)
+    model = factors.train_als(encoded).checkpoint(eager=True)
+    return retrieval.decode_top_books(retrieval.top_books(model, retrieval.TOP_N), users, books)

@@ -446,3 +446,12 @@ def run_train_on_merged_ratings(spark: SparkSession, tables_dir: str, training_d
     model.write.mode("errorifexists").parquet(f"{model_dir}/factors")
     users.write.mode("errorifexists").parquet(f"{model_dir}/user_index")
     books.write.mode("errorifexists").parquet(f"{model_dir}/book_index")
+
+
+def approx_keyword_frequencies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keyword frequencies of rated reviews within 0.0005 x (rated reviews) of the truth."""
+    from shelfwise.operators.frequent import approx_keyword_frequencies as approx
+
+    reviews = _reviews(spark, tables_dir)
+    rated = _rated(reviews)
+    return approx(_keywords(reviews, rated), rated.count())
