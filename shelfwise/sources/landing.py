@@ -36,7 +36,7 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     at the end of its line for the parsers to remove, and a final line feed does not
     make an extra empty line. Suited to batch files of moderate size.
     """
-    files = spark.read.option("wholetext", "true").text(path).select(
+    files = spark.read.text(path, wholetext=True).select(
         F.col("_metadata.file_path").alias("file_name"), F.col("value")
     )
     body = F.when(F.col("value").endswith("\n"), F.expr("substring(value, 1, length(value) - 1)")).otherwise(

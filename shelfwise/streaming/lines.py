@@ -27,10 +27,10 @@ def text_file_stream(spark: SparkSession, source_dir: str, files_per_batch: int
     Each file is read as one value and split at line feeds, so lines keep their number
     and a trailing carriage return stays for the parser to remove.
     """
-    reader = spark.readStream.option("wholetext", "true")
+    reader = spark.readStream
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    files = reader.text(source_dir).select(F.col("_metadata.file_path").alias("file_name"), "value")
+    files = reader.text(source_dir, wholetext=True).select(F.col("_metadata.file_path").alias("file_name"), "value")
     body = F.when(F.col("value").endswith("\n"), F.expr("substring(value, 1, length(value) - 1)")).otherwise(
         F.col("value")
     )

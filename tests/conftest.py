@@ -39,6 +39,12 @@ def sf_mid():
     return os.path.join(data_root(), "sf0.01")
 
 
+@pytest.fixture(scope="session", params=["sf0.01", "odd"])
+def tables(request):
+    """Table folders the SQL comparisons run on: a regular scale and the odd-rows copy."""
+    return os.path.join(data_root(), request.param)
+
+
 @pytest.fixture()
 def tmp_dir():
     return tempfile.mkdtemp(prefix="shelfwise-test-")

@@ -15,7 +15,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
-def test_job_matches_sql(spark, sf_mid, name, job, sql):
-    got = rows_of_spark(job(spark, sf_mid))
-    want = rows_of_sql(duck(sf_mid), sql)
+def test_job_matches_sql(spark, tables, name, job, sql):
+    got = rows_of_spark(job(spark, tables))
+    want = rows_of_sql(duck(tables), sql)
     assert_same_rows(got, want, name)
