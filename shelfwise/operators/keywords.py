@@ -40,7 +40,7 @@ def fit_idf(docs: DataFrame, text: str) -> tuple[DataFrame, int]:
 def term_frequencies(docs: DataFrame, keys: Sequence[str], text: str, carry: Sequence[str] = ()) -> DataFrame:
     """``keys..., carry..., term, tf``: one row per document and distinct term."""
     cols = [*keys, *carry]
-    toks = docs.select(*cols, F.array_sort(tokens(F.col(text))).alias("_toks"))
+    toks = docs.select(*cols, F.sort_array(tokens(F.col(text))).alias("_toks"))
     starts = toks.withColumn("_starts", sorted_run_starts(F.col("_toks")))
     return starts.select(*cols, F.explode(term_counts(F.col("_toks"), F.col("_starts"))).alias("_tc")).select(
         *cols, "_tc.term", "_tc.tf"

@@ -61,18 +61,20 @@ def _ln(p: float) -> float:
 
 
 def classify(docs: DataFrame, keywords: DataFrame, model: DataFrame, prior1: float,
-             keys: Sequence[str]) -> DataFrame:
-    """``keys..., score0, score1, class`` for every document in ``docs``.
+             keys: Sequence[str], carry: Sequence[str] = ()) -> DataFrame:
+    """``keys..., carry..., score0, score1, class`` for every document in ``docs``.
 
-    Documents without a known keyword are scored by the priors alone.
+    Documents without a known keyword are scored by the priors alone. ``carry`` names
+    document columns to keep, which saves joining them back afterwards.
     """
     sums = (
         keywords.join(F.broadcast(model.select("term", "log_p0", "log_p1")), "term")
         .groupBy(*keys)
         .agg(F.sum("log_p0").alias("_s0"), F.sum("log_p1").alias("_s1"))
     )
-    scored = docs.select(*keys).join(sums, list(keys), "left").select(
+    scored = docs.select(*keys, *carry).join(sums, list(keys), "left").select(
         *keys,
+        *carry,
         (F.coalesce(F.col("_s0"), F.lit(0.0)) + F.lit(_ln(1.0 - prior1))).alias("score0"),
         (F.coalesce(F.col("_s1"), F.lit(0.0)) + F.lit(_ln(prior1))).alias("score1"),
     )

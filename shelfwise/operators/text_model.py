@@ -31,9 +31,9 @@ class TextModel:
     def keywords(self, docs: DataFrame, keys: Sequence[str], text: str, carry: Sequence[str] = ()) -> DataFrame:
         return kw.extract_keywords(docs, self.idf, self.n_docs, keys, text, self.top_k, carry)
 
-    def classify(self, docs: DataFrame, keys: Sequence[str], text: str) -> DataFrame:
-        """``keys..., score0, score1, class`` for every document."""
-        return nb.classify(docs, self.keywords(docs, keys, text), self.likelihoods, self.prior1, keys)
+    def classify(self, docs: DataFrame, keys: Sequence[str], text: str, carry: Sequence[str] = ()) -> DataFrame:
+        """``keys..., carry..., score0, score1, class`` for every document."""
+        return nb.classify(docs, self.keywords(docs, keys, text), self.likelihoods, self.prior1, keys, carry)
 
     def save(self, path: str, overwrite: bool = False) -> None:
         """Write the model as one directory; an existing one is kept unless ``overwrite``."""

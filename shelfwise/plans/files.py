@@ -116,21 +116,16 @@ def comment_file_model(spark: SparkSession, tables_dir: str) -> tuple[TextModel,
 def rate_comment_files_by_naive_bayes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every parsed unrated comment line rated 5 (positive) or 1."""
     model, unrated = comment_file_model(spark, tables_dir)
-    cls = model.classify(unrated, LINE_KEYS, "comment")
-    return unrated.select(*LINE_KEYS, "user_no", "book_id").join(cls, LINE_KEYS).select(
-        *LINE_KEYS, "user_no", "book_id", nb.class_to_rating(F.col("class")).alias("rating")
-    )
+    cls = model.classify(unrated, LINE_KEYS, "comment", carry=["user_no", "book_id"])
+    return cls.select(*LINE_KEYS, "user_no", "book_id", nb.class_to_rating(F.col("class")).alias("rating"))
 
 
 def rate_comment_files_by_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every parsed unrated comment line with a positivity score and 1-5 stars."""
     model, unrated = comment_file_model(spark, tables_dir)
-    cls = model.classify(unrated, LINE_KEYS, "comment").withColumn(
-        "score", nb.sentiment(F.col("score0"), F.col("score1"))
-    )
-    return unrated.select(*LINE_KEYS, "user_no", "book_id").join(cls, LINE_KEYS).select(
-        *LINE_KEYS, "user_no", "book_id", "score", nb.score_to_rating(F.col("score")).alias("rating")
-    )
+    cls = model.classify(unrated, LINE_KEYS, "comment", carry=["user_no", "book_id"])
+    scored = cls.withColumn("score", nb.sentiment(F.col("score0"), F.col("score1")))
+    return scored.select(*LINE_KEYS, "user_no", "book_id", "score", nb.score_to_rating(F.col("score")).alias("rating"))
 
 
 def run_ingest_landing(spark: SparkSession, tables_dir: str, out_dir: str) -> None:

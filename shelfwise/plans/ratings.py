@@ -239,3 +239,25 @@ def recommend_top_books(spark: SparkSession, tables_dir: str) -> DataFrame:
     encoded, users, books = _encoded(spark, tables_dir)
     model = factors.train_als(encoded).checkpoint(eager=True)
     return retrieval.decode_top_books(retrieval.top_books(model, retrieval.TOP_N), users, books)
+
+
+def recommendation_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each user's top 300 as one JSON array of ``{"bookId", "score"}``, best first."""
+    from shelfwise.operators import retrieval
+
+    return retrieval.recommendation_documents(recommend_top_books(spark, tables_dir))
+
+
+def answer_recommend_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every logged recommendation request with the requested user's document.
+
+    User keys are matched exactly, as everywhere else; a request for an unknown, empty or
+    missing key is kept with ``known = false`` and no recommendations.
+    """
+    docs = recommendation_documents(spark, tables_dir)
+    requests = read_table(spark, tables_dir, "recommend_requests")
+    return (
+        requests.join(docs, requests["userno"] == docs["user_no"], "left")
+        .select("request_id", "requested_at", "userno", "client",
+                F.col("user_no").isNotNull().alias("known"), "recommendations")
+    )

@@ -319,42 +319,26 @@ def score_to_rating(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def _with_review_keys(spark: SparkSession, tables_dir: str, scored: DataFrame) -> DataFrame:
-    keys = _unrated(_reviews(spark, tables_dir)).select("review_id", "user_no", "book_id")
-    return scored.join(keys, "review_id")
-
-
 def rate_reviews_by_naive_bayes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Derived ratings: 5 or 1 stars for every unrated review."""
-    reviews = _reviews(spark, tables_dir)
     model = review_text_model(spark, tables_dir)
-    unrated = _unrated(reviews)
-    cls = model.classify(unrated, KEYS, TEXT)
-    return unrated.select("review_id", "user_no", "book_id").join(cls, "review_id").select(
-        "review_id", "user_no", "book_id", nb.class_to_rating(F.col("class")).alias("rating")
-    )
+    cls = model.classify(_unrated(_reviews(spark, tables_dir)), KEYS, TEXT, carry=["user_no", "book_id"])
+    return cls.select("review_id", "user_no", "book_id", nb.class_to_rating(F.col("class")).alias("rating"))
 
 
 def rate_reviews_with_frequency_vocabulary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Derived ratings when no edited list exists: the 1000 most frequent keywords."""
-    reviews = _reviews(spark, tables_dir)
     model = review_text_model(spark, tables_dir, vocabulary="frequency")
-    unrated = _unrated(reviews)
-    cls = model.classify(unrated, KEYS, TEXT)
-    return unrated.select("review_id", "user_no", "book_id").join(cls, "review_id").select(
-        "review_id", "user_no", "book_id", nb.class_to_rating(F.col("class")).alias("rating")
-    )
+    cls = model.classify(_unrated(_reviews(spark, tables_dir)), KEYS, TEXT, carry=["user_no", "book_id"])
+    return cls.select("review_id", "user_no", "book_id", nb.class_to_rating(F.col("class")).alias("rating"))
 
 
 def rate_reviews_by_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Derived 1-5 star ratings from positivity; NULL rating for an invalid score."""
-    reviews = _reviews(spark, tables_dir)
     model = review_text_model(spark, tables_dir)
-    unrated = _unrated(reviews)
-    cls = model.classify(unrated, KEYS, TEXT).withColumn("score", nb.sentiment(F.col("score0"), F.col("score1")))
-    return unrated.select("review_id", "user_no", "book_id").join(cls, "review_id").select(
-        "review_id", "user_no", "book_id", "score", nb.score_to_rating(F.col("score")).alias("rating")
-    )
+    cls = model.classify(_unrated(_reviews(spark, tables_dir)), KEYS, TEXT, carry=["user_no", "book_id"])
+    scored = cls.withColumn("score", nb.sentiment(F.col("score0"), F.col("score1")))
+    return scored.select("review_id", "user_no", "book_id", "score", nb.score_to_rating(F.col("score")).alias("rating"))
 
 
 def naive_bayes_holdout_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -367,7 +351,7 @@ def naive_bayes_holdout_accuracy(spark: SparkSession, tables_dir: str) -> DataFr
     held_out = (F.col("review_id") % 5) == 0
     model = review_text_model(spark, tables_dir, training=labelled.where(~held_out))
     test = labelled.where(held_out)
-    judged = model.classify(test, KEYS, TEXT).join(test.select("review_id", "label"), "review_id")
+    judged = model.classify(test, KEYS, TEXT, carry=["label"])
     c, y = F.col("class"), F.col("label")
     return judged.agg(
         F.count(F.lit(1)).alias("n_test"),

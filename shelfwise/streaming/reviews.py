@@ -40,10 +40,8 @@ def rate_new_reviews(source: DataFrame, model: TextModel, out_dir: str, checkpoi
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         unrated = batch.where(F.col("stars").isNull())
-        cls = model.classify(unrated, ["review_id"], "body")
-        derived = unrated.select("review_id", "user_no", "book_id").join(cls, "review_id").select(
-            "review_id", "user_no", "book_id", nb.class_to_rating(F.col("class")).alias("rating")
-        )
+        cls = model.classify(unrated, ["review_id"], "body", carry=["user_no", "book_id"])
+        derived = cls.select("review_id", "user_no", "book_id", nb.class_to_rating(F.col("class")).alias("rating"))
         write_batch(derived, out_dir, batch_id)
         if lines_dir:
             rating_line_rows(spark.read.parquet(batch_folder(out_dir, batch_id))).write.mode("overwrite").text(
