@@ -261,3 +261,25 @@ def answer_recommend_requests(spark: SparkSession, tables_dir: str) -> DataFrame
         .select("request_id", "requested_at", "userno", "client",
                 F.col("user_no").isNotNull().alias("known"), "recommendations")
     )
+
+
+# --- Jobs that write their outputs ---------------------------------------------------
+def run_validate_book_ratings(spark: SparkSession, tables_dir: str, checked_dir: str) -> None:
+    """Write valid ratings and the quarantine (with reasons) as one table, in one pass."""
+    validation.write_checked_ratings(read_table(spark, tables_dir, "book_ratings"), checked_dir)
+
+
+def run_upsert_book_catalog(spark: SparkSession, tables_dir: str, out_dir: str,
+                            current_dir: str | None = None) -> None:
+    """Merge the change feed into the current catalog at ``current_dir`` (if any) and write
+    the merged catalog to ``out_dir`` as a new snapshot; the old one stays readable."""
+    current = spark.read.parquet(current_dir) if current_dir else None
+    latest.current_catalog(read_table(spark, tables_dir, "books"), current).write.mode("errorifexists").parquet(out_dir)
+
+
+def run_upsert_latest_ratings(spark: SparkSession, tables_dir: str, out_dir: str,
+                              current_dir: str | None = None) -> None:
+    """Merge valid ratings into the current ratings at ``current_dir`` (if any) and write a
+    new snapshot to ``out_dir``."""
+    current = spark.read.parquet(current_dir) if current_dir else None
+    latest.current_ratings(valid_ratings(spark, tables_dir), current).write.mode("errorifexists").parquet(out_dir)

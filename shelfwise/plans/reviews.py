@@ -439,3 +439,22 @@ def approx_keyword_frequencies(spark: SparkSession, tables_dir: str) -> DataFram
     reviews = _reviews(spark, tables_dir)
     rated = _rated(reviews)
     return approx(_keywords(reviews, rated), rated.count())
+
+
+def run_export_keyword_frequencies(spark: SparkSession, tables_dir: str, list_dir: str) -> None:
+    """Replace the keyword list at ``list_dir`` with the ranked counts of rated reviews."""
+    from shelfwise.sources.sinks import write_keyword_list
+
+    write_keyword_list(keyword_frequencies(spark, tables_dir), list_dir)
+
+
+def run_rate_reviews_with_frequency_vocabulary(spark: SparkSession, tables_dir: str, derived_dir: str) -> DataFrame:
+    """Rate unrated reviews with the frequency vocabulary; append rating lines."""
+    derived = rate_reviews_with_frequency_vocabulary(spark, tables_dir)
+    append_rating_lines(derived, derived_dir)
+    return derived
+
+
+def run_merge_derived_ratings(spark: SparkSession, tables_dir: str, training_dir: str) -> None:
+    """Append the merged real and derived ratings to the training ratings table."""
+    merge_derived_ratings(spark, tables_dir).write.mode("append").parquet(training_dir)
