@@ -13,6 +13,7 @@ from shelfwise.sources.tables import SCHEMAS
 from shelfwise.streaming.common import read_batches, start, write_batch
 
 PART = "ingest_part"
+HASH = "row_hash"
 
 
 def rating_file_stream(spark: SparkSession, source_dir: str, files_per_batch: int | None = None) -> DataFrame:
@@ -29,10 +30,12 @@ def ingest_ratings(source: DataFrame, table_dir: str, quarantine_dir: str, check
 
     The table is partitioned by ingestion time formatted with ``partition_format``
     (one folder per day by default; a month suits sparse feeds). An exact repeat has
-    the same ``ingested_at``, so it can only collide with rows of the same partition:
-    each batch is de-duplicated, then anti-joined (NULL-safe, on every column) against
-    the existing rows of just the partitions it touches, and appended. A replayed batch finds its own
-    earlier rows and adds nothing. Lateness never drops a row.
+    the same ``ingested_at``, so it can only collide with rows of the same partition.
+    Each batch is de-duplicated, then checked against just the partitions it touches:
+    first on a stored 64-bit hash of the row (one narrow column is read and shuffled),
+    then on every column (NULL-safe) for the few rows whose hash matched. Survivors are
+    appended. A replayed batch finds its own earlier rows and adds nothing, and
+    lateness never drops a row.
     """
     spark = source.sparkSession
 
@@ -44,15 +47,18 @@ def ingest_ratings(source: DataFrame, table_dir: str, quarantine_dir: str, check
             .select(*RATING_COLUMNS)
             .dropDuplicates()
             .withColumn(PART, F.date_format("ingested_at", partition_format))
+            .withColumn(HASH, F.xxhash64(*RATING_COLUMNS))
         )
-        days = [r[0] for r in fresh.select(PART).distinct().collect()]
-        if not days:
+        parts = [r[0] for r in fresh.select(PART).distinct().collect()]
+        if not parts:
             return
         if path_exists(spark, table_dir):
-            existing = spark.read.parquet(table_dir).where(F.col(PART).isin(days))
-            same = [fresh[c].eqNullSafe(existing[c]) for c in RATING_COLUMNS]
-            fresh = fresh.join(existing, same, "left_anti")
-        fresh.write.mode("append").partitionBy(PART).parquet(table_dir)
+            existing = spark.read.parquet(table_dir).where(F.col(PART).isin(parts))
+            suspects = fresh.join(existing.select(PART, HASH), [PART, HASH], "left_semi")
+            matches = existing.join(F.broadcast(suspects.select(PART, HASH).distinct()), [PART, HASH], "left_semi")
+            same = [fresh[c].eqNullSafe(matches[c]) for c in RATING_COLUMNS]
+            fresh = fresh.join(matches, same, "left_anti")
+        fresh.sortWithinPartitions(PART, HASH).write.mode("append").partitionBy(PART).parquet(table_dir)
 
     return start(source, handle, checkpoint_dir, **trigger)
 
