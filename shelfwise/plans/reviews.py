@@ -356,7 +356,7 @@ def naive_bayes_holdout_accuracy(spark: SparkSession, tables_dir: str) -> DataFr
     return judged.agg(
         F.count(F.lit(1)).alias("n_test"),
         F.count(F.when(c == y, 1)).alias("n_correct"),
-        (F.count(F.when(c == y, 1)) / F.count(F.lit(1))).alias("accuracy"),
+        F.try_divide(F.count(F.when(c == y, 1)).cast("double"), F.count(F.lit(1))).alias("accuracy"),
         F.count(F.when((c == 1) & (y == 1), 1)).alias("true_pos"),
         F.count(F.when((c == 1) & (y == 0), 1)).alias("false_pos"),
         F.count(F.when((c == 0) & (y == 1), 1)).alias("false_neg"),
