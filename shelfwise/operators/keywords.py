@@ -81,31 +81,36 @@ def top_vocabulary(freqs: DataFrame, size: int = VOCABULARY_SIZE) -> DataFrame:
     return number_terms(top)
 
 
-def vectorize(keywords: DataFrame, vocabulary: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _small(df: DataFrame, broadcast: bool) -> DataFrame:
+    return F.broadcast(df) if broadcast else df
+
+
+def vectorize(keywords: DataFrame, vocabulary: DataFrame, keys: Sequence[str], broadcast: bool = True) -> DataFrame:
     """``keys..., term, term_id, n``: sparse counts of in-vocabulary keywords.
 
-    The vocabulary is bounded by its size limit, so it is broadcast.
+    A vocabulary capped by its size limit is broadcast (``broadcast=False`` joins a
+    large one by term instead).
     """
     return (
-        keywords.join(F.broadcast(vocabulary.select("term", "term_id")), "term")
+        keywords.join(_small(vocabulary.select("term", "term_id"), broadcast), "term")
         .groupBy(*keys, "term", "term_id")
         .agg(F.count(F.lit(1)).alias("n"))
     )
 
 
-def out_of_vocabulary(keywords: DataFrame, vocabulary: DataFrame) -> DataFrame:
+def out_of_vocabulary(keywords: DataFrame, vocabulary: DataFrame, broadcast: bool = True) -> DataFrame:
     """``term, n``: keywords missing from the vocabulary and how many documents use each."""
     return (
-        keywords.join(F.broadcast(vocabulary.select("term")), "term", "left_anti")
+        keywords.join(_small(vocabulary.select("term"), broadcast), "term", "left_anti")
         .groupBy("term")
         .agg(F.count(F.lit(1)).alias("n"))
     )
 
 
 def without_known_terms(docs: DataFrame, keywords: DataFrame, vocabulary: DataFrame,
-                        keys: Sequence[str]) -> DataFrame:
+                        keys: Sequence[str], broadcast: bool = True) -> DataFrame:
     """``keys..., n_keywords`` for documents none of whose keywords is in the vocabulary."""
-    known = F.broadcast(vocabulary.select("term", F.lit(1).alias("_known")))
+    known = _small(vocabulary.select("term", F.lit(1).alias("_known")), broadcast)
     per_doc = keywords.join(known, "term", "left").groupBy(*keys).agg(
         F.count(F.lit(1)).alias("_n"), F.max("_known").alias("_any")
     )

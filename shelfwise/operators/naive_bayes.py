@@ -16,9 +16,16 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Vocabularies (and so models) up to this many terms are broadcast to the keyword rows.
+BROADCAST_TERMS = 1_000_000
+
+
+def _small(df: DataFrame, broadcast: bool) -> DataFrame:
+    return F.broadcast(df) if broadcast else df
+
 
 def label(stars: Column) -> Column:
     """1 for exactly five stars, otherwise 0 (NULL included)."""
@@ -33,25 +40,25 @@ def class_prior(labels: DataFrame) -> float:
     return float(mean)
 
 
-def train(keywords: DataFrame, vocabulary: DataFrame, prior1: float) -> DataFrame:
+def train(keywords: DataFrame, vocabulary: DataFrame, prior1: float, broadcast: bool = True) -> DataFrame:
     """``term, term_id, log_p0, log_p1, prior1`` for every vocabulary term.
 
     ``keywords`` carries each training document's ``label``. Terms never seen in
-    training get counts of 0. The per-term table is bounded by the vocabulary size,
-    so the class totals are a window over it.
+    training get counts of 0. The class totals are two sums over the per-term table.
+    ``broadcast`` says the vocabulary is small enough to send to every task.
     """
     counts = (
-        keywords.join(F.broadcast(vocabulary.select("term")), "term")
+        keywords.join(_small(vocabulary.select("term"), broadcast), "term")
         .groupBy("term")
         .agg(F.sum("label").alias("n1"), F.sum(1 - F.col("label")).alias("n0"))
     )
     table = vocabulary.select("term", "term_id").join(counts, "term", "left").fillna(0, ["n0", "n1"])
-    everything = Window.partitionBy()
+    total0, total1 = table.agg(F.sum("n0"), F.sum("n1")).first()
     return table.select(
         "term",
         "term_id",
-        F.log((F.col("n0") + 1) / (F.sum("n0").over(everything) + 2)).alias("log_p0"),
-        F.log((F.col("n1") + 1) / (F.sum("n1").over(everything) + 2)).alias("log_p1"),
+        F.log((F.col("n0") + 1) / F.lit((total0 or 0) + 2)).alias("log_p0"),
+        F.log((F.col("n1") + 1) / F.lit((total1 or 0) + 2)).alias("log_p1"),
         F.lit(prior1).cast("double").alias("prior1"),
     )
 
@@ -61,14 +68,14 @@ def _ln(p: float) -> float:
 
 
 def classify(docs: DataFrame, keywords: DataFrame, model: DataFrame, prior1: float,
-             keys: Sequence[str], carry: Sequence[str] = ()) -> DataFrame:
+             keys: Sequence[str], carry: Sequence[str] = (), broadcast: bool = True) -> DataFrame:
     """``keys..., carry..., score0, score1, class`` for every document in ``docs``.
 
     Documents without a known keyword are scored by the priors alone. ``carry`` names
     document columns to keep, which saves joining them back afterwards.
     """
     sums = (
-        keywords.join(F.broadcast(model.select("term", "log_p0", "log_p1")), "term")
+        keywords.join(_small(model.select("term", "log_p0", "log_p1"), broadcast), "term")
         .groupBy(*keys)
         .agg(F.sum("log_p0").alias("_s0"), F.sum("log_p1").alias("_s1"))
     )

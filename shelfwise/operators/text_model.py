@@ -27,13 +27,15 @@ class TextModel:
     likelihoods: DataFrame
     prior1: float
     top_k: int = kw.TOP_K
+    n_terms: int = 0
 
     def keywords(self, docs: DataFrame, keys: Sequence[str], text: str, carry: Sequence[str] = ()) -> DataFrame:
         return kw.extract_keywords(docs, self.idf, self.n_docs, keys, text, self.top_k, carry)
 
     def classify(self, docs: DataFrame, keys: Sequence[str], text: str, carry: Sequence[str] = ()) -> DataFrame:
         """``keys..., carry..., score0, score1, class`` for every document."""
-        return nb.classify(docs, self.keywords(docs, keys, text), self.likelihoods, self.prior1, keys, carry)
+        return nb.classify(docs, self.keywords(docs, keys, text), self.likelihoods, self.prior1, keys, carry,
+                           broadcast=self.n_terms <= nb.BROADCAST_TERMS)
 
     def save(self, path: str, overwrite: bool = False) -> None:
         """Write the model as one directory; an existing one is kept unless ``overwrite``."""
@@ -45,12 +47,12 @@ class TextModel:
         self.vocabulary.write.mode(mode).parquet(f"{path}/vocabulary")
         self.likelihoods.write.mode(mode).parquet(f"{path}/likelihoods")
         spark.createDataFrame(
-            [(self.n_docs, self.prior1, self.top_k)], "n_docs long, prior1 double, top_k int"
+            [(self.n_docs, self.prior1, self.top_k, self.n_terms)], "n_docs long, prior1 double, top_k int, n_terms long"
         ).coalesce(1).write.mode(mode).json(f"{path}/meta")
 
     @staticmethod
     def load(spark: SparkSession, path: str) -> "TextModel":
-        meta = spark.read.schema("n_docs long, prior1 double, top_k int").json(f"{path}/meta").first()
+        meta = spark.read.schema("n_docs long, prior1 double, top_k int, n_terms long").json(f"{path}/meta").first()
         return TextModel(
             idf=spark.read.parquet(f"{path}/idf"),
             n_docs=meta["n_docs"],
@@ -58,6 +60,7 @@ class TextModel:
             likelihoods=spark.read.parquet(f"{path}/likelihoods"),
             prior1=meta["prior1"],
             top_k=meta["top_k"],
+            n_terms=meta["n_terms"],
         )
 
 
@@ -77,5 +80,6 @@ def fit_text_model(corpus: DataFrame, training: DataFrame, keys: Sequence[str],
     if vocabulary is None:
         vocabulary = kw.top_vocabulary(kw.keyword_frequencies(train_kw), vocabulary_size)
     vocabulary = vocabulary.checkpoint(eager=True)
-    likelihoods = nb.train(train_kw, vocabulary, prior1).checkpoint(eager=True)
-    return TextModel(idf, n_docs, vocabulary, likelihoods, prior1, top_k)
+    n_terms = vocabulary.count()
+    likelihoods = nb.train(train_kw, vocabulary, prior1, broadcast=n_terms <= nb.BROADCAST_TERMS)
+    return TextModel(idf, n_docs, vocabulary, likelihoods.checkpoint(eager=True), prior1, top_k, n_terms)
