@@ -283,3 +283,45 @@ def run_upsert_latest_ratings(spark: SparkSession, tables_dir: str, out_dir: str
     new snapshot to ``out_dir``."""
     current = spark.read.parquet(current_dir) if current_dir else None
     latest.current_ratings(valid_ratings(spark, tables_dir), current).write.mode("errorifexists").parquet(out_dir)
+
+
+def run_train_als(spark: SparkSession, tables_dir: str, model_dir: str) -> None:
+    """Fit ALS on the valid ratings and save factors and both indexes as one folder.
+
+    An existing folder is never overwritten; serving reads the ids it was trained with.
+    """
+    encoded, users, books = _encoded(spark, tables_dir)
+    save_factor_model(factors.train_als(encoded), users, books, model_dir)
+
+
+def save_factor_model(model: DataFrame, users: DataFrame, books: DataFrame, model_dir: str) -> None:
+    model.write.mode("errorifexists").parquet(f"{model_dir}/factors")
+    users.write.mode("errorifexists").parquet(f"{model_dir}/user_index")
+    books.write.mode("errorifexists").parquet(f"{model_dir}/book_index")
+
+
+def load_factor_model(spark: SparkSession, model_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """(factor table, user index, book index) saved by :func:`run_train_als`."""
+    return (
+        spark.read.parquet(f"{model_dir}/factors"),
+        spark.read.parquet(f"{model_dir}/user_index"),
+        spark.read.parquet(f"{model_dir}/book_index"),
+    )
+
+
+def run_evaluate_model(spark: SparkSession, tables_dir: str, model_dir: str, out_dir: str,
+                       repeated_pairs: bool = False) -> tuple[int, float | None]:
+    """Predict every rated pair with a saved model, write the predictions and the
+    actual-vs-predicted rows (replacing earlier outputs) and return ``(n, mse)``.
+
+    Ratings are encoded with the model's own indexes, so users or books unknown to the
+    model drop out. ``repeated_pairs`` weighs a pair rated k times k squared times.
+    """
+    model, users, books = load_factor_model(spark, model_dir)
+    encoded = indexing.encode_ratings(valid_ratings(spark, tables_dir), users, books)
+    factors.predict_pairs(encoded, model).write.mode("overwrite").parquet(f"{out_dir}/predictions")
+    factors.join_actual_predicted(encoded, model).write.mode("overwrite").parquet(f"{out_dir}/actual_predicted")
+    joined = spark.read.parquet(f"{out_dir}/actual_predicted")
+    error = factors.mse_with_repeated_pairs(joined) if repeated_pairs else factors.training_mse(joined)
+    n, mse = error.first()
+    return int(n), mse

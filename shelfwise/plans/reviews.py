@@ -425,11 +425,10 @@ def run_rate_reviews_by_sentiment(spark: SparkSession, tables_dir: str, derived_
 
 def run_train_on_merged_ratings(spark: SparkSession, tables_dir: str, training_dir: str, model_dir: str) -> None:
     """Append merged ratings to the training table, fit ALS and save model and indexes together."""
+    from shelfwise.plans.ratings import save_factor_model
+
     merge_derived_ratings(spark, tables_dir).write.mode("append").parquet(training_dir)
-    model, users, books = train_on_merged(spark.read.parquet(training_dir))
-    model.write.mode("errorifexists").parquet(f"{model_dir}/factors")
-    users.write.mode("errorifexists").parquet(f"{model_dir}/user_index")
-    books.write.mode("errorifexists").parquet(f"{model_dir}/book_index")
+    save_factor_model(*train_on_merged(spark.read.parquet(training_dir)), model_dir)
 
 
 def approx_keyword_frequencies(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -33,3 +33,14 @@ def vocabulary_from_lines(lines: DataFrame, size: int = 1000) -> DataFrame:
     term = F.regexp_extract(F.col("line"), TERM_RUN, 0)
     terms = first.select(term.alias("term")).where((F.col("term") != "") & ~is_blank(F.col("term")))
     return number_terms(terms)
+
+
+def read_list_lines(spark, path: str) -> DataFrame:
+    """``line_no, line`` of a keyword list written as text files, numbered from 1 in
+    file-name order and then line order (as a list split into part files is read)."""
+    from shelfwise.operators.indexing import number_rows
+    from shelfwise.sources.landing import read_text_lines
+
+    lines = read_text_lines(spark, path)
+    numbered = number_rows(lines, [F.col("file_name"), F.col("line_no").alias("_line")], "_n", start=1)
+    return numbered.select(F.col("_n").alias("line_no"), "line")

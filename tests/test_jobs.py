@@ -90,3 +90,24 @@ def test_saved_text_model_scores_like_the_fitted_one(spark, sf_small, tmp_dir):
     a = _rows(model.classify(unrated, ["review_id"], "body"))
     b = _rows(loaded.classify(unrated, ["review_id"], "body"))
     assert a == b
+
+
+def test_saved_factor_model_evaluates_like_the_fitted_one(spark, sf_small, tmp_dir):
+    ratings.run_train_als(spark, sf_small, f"{tmp_dir}/als")
+    with pytest.raises(Exception):
+        ratings.run_train_als(spark, sf_small, f"{tmp_dir}/als")
+    n, mse = ratings.run_evaluate_model(spark, sf_small, f"{tmp_dir}/als", f"{tmp_dir}/eval")
+    assert n == ratings.validate_book_ratings(spark, sf_small).count()
+    assert 0 <= mse < 5
+    n2, _ = ratings.run_evaluate_model(spark, sf_small, f"{tmp_dir}/als", f"{tmp_dir}/eval", repeated_pairs=True)
+    assert n2 >= n
+    preds = spark.read.parquet(f"{tmp_dir}/eval/predictions")
+    assert preds.count() == preds.select("user_id", "book_idx").distinct().count()
+
+
+def test_exported_list_reads_back_as_the_frequency_vocabulary(spark, sf_small, tmp_dir):
+    from shelfwise.sources.vocabulary import read_list_lines, vocabulary_from_lines
+
+    reviews.run_export_keyword_frequencies(spark, sf_small, f"{tmp_dir}/list")
+    back = _rows(vocabulary_from_lines(read_list_lines(spark, f"{tmp_dir}/list")))
+    assert back == _rows(reviews.top_vocabulary(spark, sf_small))
