@@ -457,3 +457,18 @@ def run_rate_reviews_with_frequency_vocabulary(spark: SparkSession, tables_dir:
 def run_merge_derived_ratings(spark: SparkSession, tables_dir: str, training_dir: str) -> None:
     """Append the merged real and derived ratings to the training ratings table."""
     merge_derived_ratings(spark, tables_dir).write.mode("append").parquet(training_dir)
+
+
+def titled_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each user's top 300 books with title and author, from ALS fitted on real plus
+    review-derived ratings: the whole flow from unrated comments to a readable list.
+
+    Titles come from the current catalog (latest revision per book); a book missing
+    from the catalog keeps its row with NULL title and author.
+    """
+    from shelfwise.operators import latest, retrieval
+
+    model, users, books = train_on_merged(merge_derived_ratings(spark, tables_dir))
+    top = retrieval.decode_top_books(retrieval.top_books(model.checkpoint(eager=True)), users, books)
+    catalog = latest.current_catalog(read_table(spark, tables_dir, "books")).select("book_id", "title", "author")
+    return top.join(catalog, "book_id", "left").select("user_no", "rank", "book_id", "title", "author", "score")
