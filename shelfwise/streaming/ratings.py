@@ -48,17 +48,24 @@ def ingest_ratings(source: DataFrame, table_dir: str, quarantine_dir: str, check
             .dropDuplicates()
             .withColumn(PART, F.date_format("ingested_at", partition_format))
             .withColumn(HASH, F.xxhash64(*RATING_COLUMNS))
+            .persist()
         )
-        parts = [r[0] for r in fresh.select(PART).distinct().collect()]
-        if not parts:
-            return
-        if path_exists(spark, table_dir):
-            existing = spark.read.parquet(table_dir).where(F.col(PART).isin(parts))
-            suspects = fresh.join(existing.select(PART, HASH), [PART, HASH], "left_semi")
-            matches = existing.join(F.broadcast(suspects.select(PART, HASH).distinct()), [PART, HASH], "left_semi")
-            same = [fresh[c].eqNullSafe(matches[c]) for c in RATING_COLUMNS]
-            fresh = fresh.join(matches, same, "left_anti")
-        fresh.sortWithinPartitions(PART, HASH).write.mode("append").partitionBy(PART).parquet(table_dir)
+        try:
+            parts = [r[0] for r in fresh.select(PART).distinct().collect()]
+            if not parts:
+                return
+            new_rows = fresh
+            if path_exists(spark, table_dir):
+                existing = spark.read.parquet(table_dir).where(F.col(PART).isin(parts))
+                suspects = fresh.join(existing.select(PART, HASH), [PART, HASH], "left_semi")
+                matches = existing.join(F.broadcast(suspects.select(PART, HASH).distinct()), [PART, HASH], "left_semi")
+                same = [fresh[c].eqNullSafe(matches[c]) for c in RATING_COLUMNS]
+                new_rows = fresh.join(matches, same, "left_anti")
+            # One task per touched partition, so a batch adds one file per partition.
+            clustered = new_rows.repartition(PART).sortWithinPartitions(PART, HASH)
+            clustered.write.mode("append").partitionBy(PART).parquet(table_dir)
+        finally:
+            fresh.unpersist()
 
     return start(source, handle, checkpoint_dir, **trigger)
 
