@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.functions.text import sorted_run_starts, term_counts, tokens
+from shelfwise.operators.partitioning import spread_input
 from shelfwise.sources.vocabulary import number_terms
 
 TOP_K = 10
@@ -30,7 +31,8 @@ def fit_idf(docs: DataFrame, text: str) -> tuple[DataFrame, int]:
     """(``term, df, idf`` for every term in the documents, number of documents N)."""
     n_docs = docs.count()
     df = (
-        docs.select(F.explode(F.array_distinct(tokens(F.col(text)))).alias("term"))
+        spread_input(docs.select(text))
+        .select(F.explode(F.array_distinct(tokens(F.col(text)))).alias("term"))
         .groupBy("term")
         .agg(F.count(F.lit(1)).alias("df"))
     )
@@ -40,7 +42,8 @@ def fit_idf(docs: DataFrame, text: str) -> tuple[DataFrame, int]:
 def term_frequencies(docs: DataFrame, keys: Sequence[str], text: str, carry: Sequence[str] = ()) -> DataFrame:
     """``keys..., carry..., term, tf``: one row per document and distinct term."""
     cols = [*keys, *carry]
-    toks = docs.select(*cols, F.sort_array(tokens(F.col(text))).alias("_toks"))
+    spread = spread_input(docs.select(*cols, text), keys)
+    toks = spread.select(*cols, F.sort_array(tokens(F.col(text))).alias("_toks"))
     starts = toks.withColumn("_starts", sorted_run_starts(F.col("_toks")))
     return starts.select(*cols, F.explode(term_counts(F.col("_toks"), F.col("_starts"))).alias("_tc")).select(
         *cols, "_tc.term", "_tc.tf"

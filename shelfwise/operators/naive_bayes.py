@@ -52,7 +52,9 @@ def train(keywords: DataFrame, vocabulary: DataFrame, prior1: float, broadcast:
         .groupBy("term")
         .agg(F.sum("label").alias("n1"), F.sum(1 - F.col("label")).alias("n0"))
     )
-    table = vocabulary.select("term", "term_id").join(counts, "term", "left").fillna(0, ["n0", "n1"])
+    # One row per vocabulary term: kept in memory so the totals and the likelihoods
+    # share a single pass over the training keywords.
+    table = vocabulary.select("term", "term_id").join(counts, "term", "left").fillna(0, ["n0", "n1"]).persist()
     total0, total1 = table.agg(F.sum("n0"), F.sum("n1")).first()
     return table.select(
         "term",

@@ -132,7 +132,7 @@ def catalog_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     )
     good = parsed.where(F.col("book_id").isNotNull())
     catalog = latest_per_key(
-        good.select("book_id", "attrs", "file_name", "line_no"), ["book_id"], [F.col("file_name"), F.col("line_no")]
+        good.select("book_id", "attrs", "file_name", "line_no"), ["book_id"], [F.desc("file_name"), F.desc("line_no")]
     ).select("book_id", "attrs")
     bad = parsed.where(F.col("book_id").isNull()).select(*LINE_COLUMNS)
     return catalog, bad
