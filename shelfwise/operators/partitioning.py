@@ -15,7 +15,11 @@ def spread_input(df: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     ``keys`` to the session's default parallelism. Large inputs already have a split per
     file block and are returned unchanged, so they are never shuffled for this.
     """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
+    try:
+        target = df.sparkSession.sparkContext.defaultParallelism
+        current = df.rdd.getNumPartitions()
+    except Exception:
+        return df  # sessions without the RDD API (Spark Connect) keep the input as read
+    if current >= target:
         return df
     return df.repartition(target, *keys) if keys else df.repartition(target)
