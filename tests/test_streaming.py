@@ -90,3 +90,13 @@ def test_keyword_counts_stream_equals_batch(spark, tmp_dir):
     rated = reviews.where(F.col("stars").isNotNull())
     want = {r.term: r.freq for r in kw.keyword_frequencies(kw.extract_keywords(rated, idf, n, ["review_id"], "body")).collect()}
     assert got == want
+
+
+def test_compacted_current_ratings_equal_the_merged_log(spark, tmp_dir):
+    data = _ratings(spark)
+    src, log, ckpt, out = (f"{tmp_dir}/{n}" for n in ("src", "log", "ckpt", "out"))
+    _land(data, src, 3)
+    rating_stream.upsert_current_ratings(rating_stream.rating_file_stream(spark, src, 1), log, ckpt).awaitTermination()
+    rating_stream.compact_current_ratings(spark, log, out)
+    got = sorted(map(tuple, spark.read.parquet(out).collect()), key=str)
+    assert got == sorted(map(tuple, rating_stream.read_current_ratings(spark, log).collect()), key=str)
