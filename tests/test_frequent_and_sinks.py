@@ -29,6 +29,7 @@ def test_bounded_error_guarantees(spark):
 
 
 def test_rating_lines_round_trip(spark, tmp_dir):
+    # Derived ratings made up for the test, with keys that differ only by leading zeros.
     rows = [("u1", 10, 5), ("007", 2**40, 1), ("7", 3, 4), (None, 4, 5), ("x", None, 1)]
     df = spark.createDataFrame(rows, "user_no string, book_id long, rating int")
     append_rating_lines(df, f"{tmp_dir}/derived")

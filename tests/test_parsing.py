@@ -5,6 +5,7 @@ LINES = "file_name string, line_no long, line string"
 
 
 def lines(spark, texts):
+    """Landed lines made up for the tests, numbered from 1 in one file."""
     return spark.createDataFrame([("f.txt", i + 1, t) for i, t in enumerate(texts)], LINES)
 
 

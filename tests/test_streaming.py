@@ -13,6 +13,7 @@ SCHEMA = "user_no string, book_id long, rating int, rated_at timestamp, ingested
 
 
 def _ratings(spark):
+    # Ratings made up for the test: repeats, a re-rating, invalid rows and a late row.
     t = dt.datetime(2020, 1, 1)
     h = dt.timedelta(hours=1)
     rows = [
