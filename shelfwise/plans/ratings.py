@@ -122,6 +122,7 @@ FROM j JOIN per_row USING (user_id, book_idx)
 
 
 def valid_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The valid ratings of ``book_ratings`` (see :func:`validate_book_ratings`)."""
     return validation.valid_ratings(read_table(spark, tables_dir, "book_ratings"))
 
 

@@ -194,6 +194,7 @@ def _unrated(reviews: DataFrame) -> DataFrame:
 
 
 def edited_vocabulary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The vocabulary read from the hand-edited keyword list (first 1000 lines)."""
     return vocabulary_from_lines(read_table(spark, tables_dir, "edited_vocabulary"))
 
 
