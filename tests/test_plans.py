@@ -27,3 +27,21 @@ def test_feed_filter_and_columns_reach_the_scan(spark, sf_small):
     assert "EqualTo(feed,ratings)" in pushed
     keywords = _plan(reviews.extract_keywords(spark, sf_small))
     assert "ReadSchema: struct<review_id:bigint,body:string>" in keywords
+
+
+def test_results_do_not_depend_on_input_partitioning(spark, sf_small):
+    from shelfwise.operators import keywords as kw
+    from shelfwise.sources import landing
+
+    reviews = spark.read.parquet(f"{sf_small}/reviews.parquet")
+    shuffled = reviews.repartition(7, "votes")
+    idf_a, n_a = kw.fit_idf(reviews, "body")
+    idf_b, n_b = kw.fit_idf(shuffled, "body")
+    a = kw.extract_keywords(reviews, idf_a, n_a, ["review_id"], "body").select("review_id", "rank", "term")
+    b = kw.extract_keywords(shuffled, idf_b, n_b, ["review_id"], "body").select("review_id", "rank", "term")
+    assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect()))
+
+    lines = spark.read.parquet(f"{sf_small}/landing_lines.parquet").where("feed = 'catalog'")
+    one = landing.catalog_lines(lines.coalesce(1))[0]
+    many = landing.catalog_lines(lines.repartition(5))[0]
+    assert sorted(map(tuple, one.collect())) == sorted(map(tuple, many.collect()))
