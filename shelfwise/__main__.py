@@ -11,6 +11,8 @@ from __future__ import annotations
 import argparse
 import inspect
 
+from pyspark.sql import DataFrame
+
 from shelfwise.plans import files, ratings, reviews
 
 
@@ -21,8 +23,9 @@ def jobs() -> dict:
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if fn.__module__ != module.__name__ or name.startswith(("_", "run_")):
                 continue
-            params = list(inspect.signature(fn).parameters)
-            if params[:2] == ["spark", "tables_dir"] and len(params) == 2:
+            sig = inspect.signature(fn)
+            params = list(sig.parameters)
+            if params == ["spark", "tables_dir"] and sig.return_annotation in ("DataFrame", DataFrame):
                 found[name] = fn
     return found
 
