@@ -111,3 +111,13 @@ def test_exported_list_reads_back_as_the_frequency_vocabulary(spark, sf_small, t
     reviews.run_export_keyword_frequencies(spark, sf_small, f"{tmp_dir}/list")
     back = _rows(vocabulary_from_lines(read_list_lines(spark, f"{tmp_dir}/list")))
     assert back == _rows(reviews.top_vocabulary(spark, sf_small))
+
+
+def test_requests_match_user_keys_exactly(spark, sf_small):
+    answers = ratings.answer_recommend_requests(spark, sf_small)
+    requests = spark.read.parquet(f"{sf_small}/recommend_requests.parquet")
+    assert answers.count() == requests.count()
+    users = {r.user_no for r in ratings.build_user_index(spark, sf_small).collect()}
+    for r in answers.select("userno", "known", "recommendations").collect():
+        assert r.known == (r.userno in users)
+        assert (r.recommendations is not None) == r.known
