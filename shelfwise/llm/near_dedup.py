@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import combinations
 
 import numpy as np
@@ -95,6 +95,18 @@ def keyed(nodes: DataFrame, signatures: Signatures) -> DataFrame:
     return nodes.mapInPandas(keys, "key bigint, node bigint")
 
 
+def sets(docs: DataFrame, nodes: DataFrame, words: int) -> DataFrame:
+    """``node`` and its whole set of ``shingles``, for ``nodes`` (``node``, ``content``)."""
+    def cut(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for part in parts:
+            found = [shingles(t, words) for t in part["text"]]
+            yield pd.DataFrame({"id": part["id"], "content": [hashlib.md5(s).digest() for s in found], "shingles": [s.view(np.int64) for s in found]})
+
+    needed = nodes.select(F.col("node").alias("id"), "content")
+    whole = docs.join(needed.select("id"), "id").mapInPandas(cut, "id bigint, content binary, shingles array<bigint>")
+    return written(whole.join(needed, ["id", "content"]).dropDuplicates(["id"]).select(F.col("id").alias("node"), "shingles"), "shingles")
+
+
 def alike(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, words: int, percent: int, most: int) -> DataFrame:
     """Those of the distinct pairs ``a``, ``b`` whose whole shingle sets are similar enough.
 
@@ -104,26 +116,83 @@ def alike(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, words: int, perce
     def distance(a: pd.Series, b: pd.Series) -> pd.Series:
         return pd.Series([int((np.frombuffer(x, np.uint16) != np.frombuffer(y, np.uint16)).sum()) for x, y in zip(a, b, strict=True)])
 
-    def sets(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for part in parts:
-            found = [shingles(t, words) for t in part["text"]]
-            yield pd.DataFrame({"id": part["id"], "content": [hashlib.md5(s).digest() for s in found], "shingles": [s.view(np.int64) for s in found]})
-
     side = lambda name: nodes.select(F.col("node").alias(name), F.col("signature").alias(f"signature_{name}"))
     near = written(
         pairs.join(side("a"), "a").join(side("b"), "b")
         .where(distance("signature_a", "signature_b") <= most).select("a", "b"), "pairs")
-    needed = near.select(F.explode(F.array("a", "b")).alias("id")).distinct().join(
-        nodes.select(F.col("node").alias("id"), "content"), "id")
-    whole = written(
-        docs.join(needed.select("id"), "id").mapInPandas(sets, "id bigint, content binary, shingles array<bigint>")
-        .join(needed, ["id", "content"]).dropDuplicates(["id"]).select(F.col("id").alias("node"), "shingles"), "shingles")
+    needed = near.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(nodes.select("node", "content"), "node")
+    whole = sets(docs, needed, words)
     side = lambda name: whole.select(F.col("node").alias(name), F.col("shingles").alias(f"set_{name}"))
     both = F.size(F.array_intersect("set_a", "set_b"))
     return near.join(side("a"), "a").join(side("b"), "b").where(
         100 * both >= percent * (F.size("set_a") + F.size("set_b") - both)).select("a", "b")
 
 
+def compared(cells: DataFrame, values: DataFrame, near: Callable, found: Callable, schema: str, block: int = 256) -> DataFrame:
+    """Compares, in each cell, the nodes outside its main group with all nodes of other groups.
+
+    Both are cut into blocks of about ``block`` nodes, and every pair of blocks is one unit of
+    work with bounded memory. ``near`` gives the matrix of pairs that match, by the values of
+    two blocks; ``found`` makes rows of it. So pairs are looked at, but not written.
+    """
+    cells = cells.withColumn("outside", F.col("group") != F.col("main"))
+    sizes = cells.groupBy("cell").agg(
+        F.ceil(F.count("*") / block).alias("blocks"), F.ceil(F.sum(F.col("outside").cast("int")) / block).alias("outer")
+    ).where("outer > 0")
+    dealt = cells.join(sizes, "cell").join(values, "node")
+    own = lambda n: F.pmod(F.xxhash64("node"), F.col(n)).cast("int")
+    every = lambda n: F.explode(F.sequence(F.lit(0), (F.col(n) - 1).cast("int")))
+    columns = ["cell", "i", "j", "left", "node", "group", "value"]
+    left = dealt.where("outside").withColumns({"i": own("outer"), "j": every("blocks"), "left": F.lit(True)}).select(columns)
+    right = dealt.withColumns({"j": own("blocks"), "i": every("outer"), "left": F.lit(False)}).select(columns)
+    units = left.union(right)
+    tasks = max(sizes.agg(F.sum(F.col("blocks") * F.col("outer"))).first()[0] or 1, 1)
+
+    def compare(part: pd.DataFrame) -> pd.DataFrame:
+        made = []
+        for _, unit in part.groupby(["cell", "i", "j"], sort=False):
+            a, b = unit[unit["left"]], unit[~unit["left"]]
+            if len(a) and len(b):
+                other = a["group"].to_numpy()[:, None] != b["group"].to_numpy()
+                if other.any():
+                    made += found(a, b, other & near(a["value"].tolist(), b["value"].tolist()))
+        names = [c.split()[0] for c in schema.split(", ")]
+        return pd.DataFrame(made, columns=names).drop_duplicates().astype("int64")
+
+    # Most cells are tiny, so a group of the hashed key holds several units.
+    key = F.pmod(F.xxhash64("cell", "i", "j"), F.lit(int(tasks) // 64 + 64))
+    return units.groupBy(key).applyInPandas(compare, schema).distinct()
+
+
+def links_outside(cells: DataFrame, nodes: DataFrame, docs: DataFrame, words: int, percent: int, most: int) -> DataFrame:
+    """Links between nodes of different groups in the same cell, one at least for each two groups that have one."""
+    def near(a: list[bytes], b: list[bytes]) -> np.ndarray:
+        a, b = (np.frombuffer(b"".join(x), np.uint16).reshape(len(x), -1) for x in (a, b))
+        return np.stack([(row != b).sum(axis=1) <= most for row in a])
+
+    def ends(a: pd.DataFrame, b: pd.DataFrame, match: np.ndarray) -> list[tuple]:
+        cell = int(a["cell"].iat[0])
+        return [(cell, n) for n in [*a["node"][match.any(axis=1)], *b["node"][match.any(axis=0)]]]
+
+    def similar(a: list[np.ndarray], b: list[np.ndarray]) -> np.ndarray:
+        seen, at = np.unique(np.concatenate([*a, *b]), return_inverse=True)
+        size = np.array([len(x) for x in [*a, *b]])
+        held = np.zeros((len(size), len(seen)), np.float32)
+        held[np.repeat(np.arange(len(size)), size), at] = 1
+        both = held[: len(a)] @ held[len(a) :].T
+        return 100 * both >= percent * (size[: len(a), None] + size[len(a) :] - both)
+
+    def links(a: pd.DataFrame, b: pd.DataFrame, match: np.ndarray) -> list[tuple]:
+        left, right = np.nonzero(match)
+        pairs = pd.DataFrame({"a": a["node"].to_numpy()[left], "b": b["node"].to_numpy()[right], "of_a": a["group"].to_numpy()[left], "of_b": b["group"].to_numpy()[right]})
+        return list(pairs.drop_duplicates(["of_a", "of_b"])[["a", "b"]].itertuples(index=False, name=None))
+
+    likely = written(compared(cells, nodes.select("node", F.col("signature").alias("value")), near, ends, "cell bigint, node bigint"), "likely")
+    needed = likely.select("node").distinct().join(nodes.select("node", "content"), "node")
+    whole = sets(docs, needed, words).withColumnRenamed("shingles", "value")
+    return compared(cells.join(likely, ["cell", "node"]), whole, similar, links, "a bigint, b bigint")
+
+
 def near_groups(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 5, percent: int = 80,
     signatures: Signatures | None = None,
@@ -134,10 +203,11 @@ def near_groups(
     id reachable over links, itself included) and ``kept`` (whether that is the row's own id).
 
     Texts with equal shingle sets are one node. Within every bucket of the multi-index, all
-    nodes are compared with the bucket's first one. Then only nodes of different groups are
-    left to compare; those outside the first node's group meet the whole bucket. So a bucket
-    of very many copies costs a comparison each, and still no pair in it is skipped. The
-    default signature shares no bucket for about one in a million pairs at the threshold.
+    nodes are compared with the bucket's first one. Most copies are then in one group. Only
+    pairs of different groups are left to compare: the nodes outside the first one's group
+    meet the whole bucket, block by block, so no pair in a bucket is skipped and none but real
+    links are written. The default signature shares no bucket for about one in a million
+    pairs at the threshold.
 
     Texts that are null or without words are linked with nothing. Of rows with a repeated id,
     each is grouped by its own text. A row with a null id is kept only if no other row has its
@@ -156,18 +226,12 @@ def near_groups(
         shared.where("node != first").select(F.col("first").alias("a"), F.col("node").alias("b")).distinct(),
         nodes, texts, words, percent, most), "edges")
     group = written(components(found), "components")
-    named = (
-        shared.join(group, "node", "left")
-        .join(group.select(F.col("node").alias("first"), F.col("component").alias("of_first")), "first", "left")
-        .select("key", "node", F.coalesce("component", "node").alias("group"), F.coalesce("of_first", "first").alias("main"))
-    )
-    named = written(named, "grouped")
-    other = named.where("group != main").select("key", F.col("node").alias("a"), F.col("group").alias("group_a"))
-    left = other.join(named, "key").where("group_a != group and (group = main or a < node)")
-    left = left.select(F.least("a", "node").alias("a"), F.greatest("a", "node").alias("b")).distinct()
-    tested = shared.select(F.least("first", "node").alias("a"), F.greatest("first", "node").alias("b")).distinct()
-    more = alike(left.join(tested, ["a", "b"], "left_anti"), nodes, texts, words, percent, most)
-    group = written(components(found.union(more)), "components")
+    whole = shared.select(F.col("first").alias("cell"), "node").distinct()
+    cells = written(
+        whole.join(group, "node", "left")
+        .join(group.select(F.col("node").alias("cell"), F.col("component").alias("main")), "cell", "left")
+        .select("cell", "node", F.coalesce("component", "node").alias("group"), F.coalesce("main", "cell").alias("main")), "cells")
+    group = written(components(found.union(links_outside(cells, nodes, texts, words, percent, most))), "components")
     return (
         rows.join(nodes.select("content", "node"), "content", "left")
         .join(group, "node", "left")
