@@ -12,8 +12,9 @@ from shelfwise.llm.rows import row_key, written
 
 
 def word_count(line: Column) -> Column:
-    trimmed = F.regexp_replace(line, r"^\s+|\s+$", "")
-    return F.when(trimmed == "", 0).otherwise(F.size(F.split(trimmed, r"\s+")))
+    """Parts between spaces; 0 for a blank line."""
+    line = F.trim(line)
+    return F.when(line == "", 0).otherwise(F.length(line) - F.length(F.replace(line, F.lit(" "))) + 1)
 
 
 def fingerprints(lines: DataFrame, run_words: int, gram_words: int) -> DataFrame:
@@ -65,10 +66,12 @@ def repeated_runs(docs: DataFrame, id_col: str, text_col: str, run_words: int, g
     sources = arrays.select(F.col("doc").alias("source"), F.col("codes").alias("theirs"))
     ahead = same_ahead(F.slice("codes", F.col("at"), F.size("codes")), F.slice("theirs", F.col("from"), F.size("theirs")))
     behind = same_ahead(F.reverse(F.slice("codes", F.lit(1), F.col("at") - 1)), F.reverse(F.slice("theirs", F.lit(1), F.col("from") - 1)))
-    runs = matches.join(sources, "source").join(arrays, "doc").select(
-        "doc", "numbers", (F.col("at") - behind).alias("start"), (F.col("at") + ahead - 1).alias("end"))
-    run = F.struct(F.get("numbers", F.col("start") - 1).alias("start"), F.get("numbers", F.col("end") - 1).alias("end"))
-    return runs.where("end >= start").groupBy("doc").agg(F.collect_set(run).alias("runs"))
+    number = lambda at: F.get("numbers", at - 1)
+    runs = written(
+        matches.join(sources, "source").join(arrays, "doc").where(ahead > 0)
+        .select("doc", F.struct(number(F.col("at") - behind).alias("start"), number(F.col("at") + ahead - 1).alias("end")).alias("run"))
+        .distinct(), "runs")
+    return runs.groupBy("doc").agg(F.collect_list("run").alias("runs"))
 
 
 def without_repeated_lines(
@@ -91,7 +94,8 @@ def without_repeated_lines(
     in_run = lambda i: F.exists("runs", lambda run: (run.start <= i) & (i <= run.end))
     lines = F.split(F.col(f"row.{text_col}"), "\n")
     left = F.when(F.col("runs").isNotNull(), F.filter(lines, lambda line, i: ~in_run(i)))
-    changed = held.join(runs, "doc", "left").select("row", F.size(lines).alias("before"), left.alias("left"))
+    changed = held.join(runs, "doc", "left").select(
+        "row", F.when(F.col("runs").isNotNull(), F.size(lines)).alias("before"), left.alias("left"))
     text = F.when(F.col("left").isNull(), F.col(f"row.{text_col}")).otherwise(F.array_join("left", "\n"))
     return changed.select(
         *[text.alias(c) if c == text_col else F.col(f"row.`{c}`") for c in docs.columns],
