@@ -58,8 +58,7 @@ def exact_groups(
         .where("n > 1").select("digest", "place")
     )
     firsts = (
-        rows.select("digest", F.col("place").alias("at"), "text").join(shared, "digest")
-        .where(F.col("at").eqNullSafe(F.col("place")))
+        rows.select("digest", "place", "text").join(shared, ["digest", "place"])
         .groupBy("digest").agg(F.min("text").alias("first"))
     )
     differs = (F.col("text") != F.col("first")) & (folded(F.col("text")) != folded(F.col("first")))
