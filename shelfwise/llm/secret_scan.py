@@ -6,8 +6,8 @@ Everything here is a column expression or an aggregate, so texts stay in the JVM
 from __future__ import annotations
 
 from collections.abc import Callable
-from math import log
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -57,23 +57,27 @@ def samples(docs: DataFrame, text_col: str = "text") -> DataFrame:
     return docs.select(F.explode(F.concat(known, every(ACCESS_KEY, 0, True), every(HEX, 0, True), every(ORDINARY, 0, False))).alias("s")).select("s.*")
 
 
-def train(labelled: DataFrame) -> list[float]:
+def train(labelled: DataFrame, prior: float = 10.0) -> list[float]:
     """Log-likelihood ratio, random against ordinary, of each pair of characters.
 
     Two first-order Markov models are counted over all of ``labelled`` (``string``,
-    ``random``), with one added to every count. The result has a fixed size.
+    ``random``). Where a letter was seen seldom, what follows it is guessed from how common
+    each letter is, with the weight of ``prior`` sightings. The result has a fixed size.
     """
     counts = (
         labelled.groupBy("string", "random").agg(F.count("*").alias("n"))
         .select("random", "n", F.explode(transitions(F.col("string"))).alias("pair"))
         .groupBy("random", "pair").agg(F.sum("n").alias("n")).collect()
     )
-    seen = {(r.random, r.pair): r.n for r in counts if r.random is not None}
-    from_letter = {}
-    for (random, pair), n in seen.items():
-        from_letter[random, pair // LETTERS] = from_letter.get((random, pair // LETTERS), 0) + n
-    chance = lambda random, pair: (seen.get((random, pair), 0) + 1) / (from_letter.get((random, pair // LETTERS), 0) + LETTERS)
-    return [float(log(chance(True, pair) / chance(False, pair))) for pair in range(LETTERS * LETTERS)]
+    models = []
+    for random in (True, False):
+        pairs = np.zeros((LETTERS, LETTERS))
+        for row in counts:
+            if row.random == random:
+                pairs[divmod(row.pair, LETTERS)] = row.n
+        letter = (pairs.sum(axis=0) + 1) / (pairs.sum() + LETTERS)
+        models.append((pairs + prior * letter) / (pairs.sum(axis=1, keepdims=True) + prior))
+    return np.log(models[0] / models[1]).ravel().tolist()
 
 
 def secrets(text: Column, ratios: list[float], threshold: float = 12.0) -> Column:
