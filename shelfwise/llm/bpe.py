@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import json
 import os
-from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -120,17 +119,37 @@ class ByteBpe:
         return found + self.words.findall(text[at:])
 
     def stretches(self, text: str) -> list[str]:
-        """The text cut before some of its spaces, where one word always ends and another begins."""
+        """The text cut before spaces where one word always ends and another begins.
+
+        A stretch is given without its space; the first, which has none, ends with one instead.
+        """
         if self.added_space or SPACED.search(text):
-            return [text]
-        first, *rest = text.split(" ")
-        return [first, *map(" ".__add__, rest)]
+            return [text + " "]
+        stretches = text.split(" ")
+        stretches[0] += " "
+        return stretches
+
+    def words_of(self, stretches: list[str]) -> tuple[list[str], np.ndarray, np.ndarray]:
+        """The words of all stretches, where those of each begin among them, and how many it has."""
+        begin, number = np.zeros(len(stretches), int), np.zeros(len(stretches), int)
+        joined = [i for i, s in enumerate(stretches) if s and not s[-1].isspace() and not self.marks.search(s)]
+        words = self.words.findall("".join([f" {stretches[i]}" for i in joined]))
+        ends = np.cumsum([len(stretches[i]) + 1 for i in joined])
+        until = np.searchsorted(np.cumsum([len(w) for w in words]), ends, side="right")
+        number[joined] = np.diff(until, prepend=0)
+        begin[joined] = until - number[joined]
+        for i in sorted(set(range(len(stretches))) - set(joined)):
+            own = self.parts(stretches[i][:-1] if stretches[i].endswith(" ") else f" {stretches[i]}")
+            begin[i], number[i] = len(words), len(own)
+            words += own
+        return words, begin, number
 
     def encode(self, texts: list[str], at_once: int = 50_000) -> list[np.ndarray]:
         """Each text's ids. Stretches and words that occur several times are encoded once."""
         stretches, words = {}, {}
-        uses = [[stretches.setdefault(s, len(stretches)) for s in self.stretches(t)] for t in texts]
-        held = [[words.setdefault(w, len(words)) for w in self.parts(s)] for s in stretches]
+        uses = [np.array([stretches.setdefault(s, len(stretches)) for s in self.stretches(t)], np.int32) for t in texts]
+        held, begin, number = self.words_of(list(stretches))
+        flat = np.array([words.setdefault(w, len(words)) for w in held], int)
         ids, sizes, distinct = [np.empty(0, np.int32)], [np.empty(0, int)], list(words)
         for i in range(0, len(distinct), at_once):
             made = self.merged([w.encode() for w in distinct[i : i + at_once]])
@@ -141,10 +160,7 @@ class ByteBpe:
         starts = np.cumsum(size) - size
         for n, (word, _) in enumerate(added):
             starts[word], size[word] = len(pool) - len(added) + n, 1
-        number = np.array([len(h) for h in held], int)
-        flat = np.fromiter(chain.from_iterable(held), int, number.sum())
-        begin = np.cumsum(number) - number
-        return [pieces(pool, starts, size, pieces(flat, begin, number, np.array(u, int))) for u in uses]
+        return [pieces(pool, starts, size, pieces(flat, begin, number, u)) for u in uses]
 
     def decode(self, ids: np.ndarray) -> str:
         return pieces(self.pool, self.starts, self.sizes, ids).tobytes().decode("utf-8", "replace")
