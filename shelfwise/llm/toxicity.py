@@ -92,19 +92,25 @@ class Model:
         return 1 / (1 + np.exp(-np.clip(self.slope * margin + self.offset, -50, 50)))
 
 
-def support_vectors(x: np.ndarray, y: np.ndarray, weight: np.ndarray, cost: float, rounds: int = 30) -> np.ndarray:
-    """Weights and bias of a linear machine with squared hinge loss, by Newton's method."""
-    x = np.column_stack([x, np.ones(len(x))]).astype(float)
-    w = np.zeros(x.shape[1])  # the last is the bias
-    ridge = np.eye(len(w))
+def support_vectors(x: np.ndarray, toxic: np.ndarray, clean: np.ndarray, cost: float, rounds: int = 30) -> np.ndarray:
+    """Weights and, last, bias of a linear machine with squared hinge loss, by Newton's method.
+
+    Each row of ``x`` counts ``toxic`` times as an example of one side and ``clean`` times of the other.
+    """
+    w, ridge = np.zeros(x.shape[1] + 1), np.eye(x.shape[1] + 1)
     ridge[-1, -1] = 1e-6
     for done in range(rounds):
-        inside = y * (x @ w) < 1
-        a, c = x[inside], cost * weight[inside]
-        new = np.linalg.solve(ridge + (a * c[:, None]).T @ a, a.T @ (c * y[inside]))
-        if np.abs(new - w).max() < 1e-6:
+        curve, pull = ridge.copy(), np.zeros(len(w))
+        for at in range(0, len(x), 4000):
+            a = np.column_stack([x[at : at + 4000], np.ones(len(x[at : at + 4000]))]).astype(float)
+            margin = a @ w
+            up, down = cost * toxic[at : at + 4000] * (margin < 1), cost * clean[at : at + 4000] * (margin > -1)
+            curve += (a * (up + down)[:, None]).T @ a
+            pull += a.T @ (up - down)
+        step = np.linalg.solve(curve, pull) - w
+        w += step * (1.0 if done < 15 else 0.5)
+        if np.abs(step).max() < 1e-6:
             break
-        w = w + (new - w) * (1.0 if done < 15 else 0.5)
     return w
 
 
@@ -160,11 +166,10 @@ def train(
     among, basis = features([names[i] for i in chosen_words])
     values, vectors = np.linalg.eigh((basis @ basis.T).astype(float))
     good = values > 1e-3
-    project = basis.T @ (vectors[:, good] / np.sqrt(values[good]))
+    project = basis.T @ (vectors[:, good] / np.sqrt(values[good])).astype(np.float32)
     x = np.concatenate([features(names[i : i + 2000], among)[1] @ project for i in range(0, len(names), 2000)])
     balance = total[0] / total[1]
-    w = support_vectors(
-        np.concatenate([x, x]), np.repeat([1.0, -1.0], len(x)), np.concatenate([toxic * (tells > balance), clean]), cost)
+    w = support_vectors(x, toxic * (tells > balance), clean, cost)
     model = Model(np.zeros(LETTERS**3), float(w[-1]))
     model.weights[among] = project @ w[:-1]
     seen = margins(chosen, model, "label int, margin double").toPandas()
