@@ -20,18 +20,18 @@ FORMULA_LAST_SCALE = 524288
 
 
 def train_als(encoded: DataFrame, rank: int = 10, max_iter: int = 10, reg: float = 0.1,
-              seed: int = 42, blocks: int | None = None) -> DataFrame:
+              seed: int = 42, blocks: int = 10) -> DataFrame:
     """Explicit-feedback ALS on every rating row; the factor table of the fitted model.
 
     Regularisation is scaled by each user's and book's rating count (Spark's ALS).
-    Pinning ``seed`` and the block counts makes a fit repeat exactly.
+    ``blocks`` is how many blocks the users, and the books, are cut into. Each task keeps a
+    builder for every pair of blocks, so the number should follow the executor cores and not
+    the shuffle partitions. Pinning it and ``seed`` makes a fit repeat exactly.
     """
-    spark = encoded.sparkSession
-    n_blocks = blocks or max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
     als = ALS(
         rank=rank, maxIter=max_iter, regParam=reg, implicitPrefs=False, nonnegative=False,
         userCol="user_id", itemCol="book_idx", ratingCol="rating", seed=seed,
-        numUserBlocks=n_blocks, numItemBlocks=n_blocks, coldStartStrategy="drop",
+        numUserBlocks=blocks, numItemBlocks=blocks, coldStartStrategy="drop",
     )
     model = als.fit(encoded.select("user_id", "book_idx", F.col("rating").cast("float").alias("rating")))
     return factor_table(model.userFactors, model.itemFactors)

@@ -233,7 +233,7 @@ def approx_top_books(spark: SparkSession, tables_dir: str) -> DataFrame:
     return retrieval.decode_top_books(retrieval.top_books(model, retrieval.TOP_N), users, books)
 
 
-def recommend_top_books(spark: SparkSession, tables_dir: str) -> DataFrame:
+def rank_books_for_users(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Top-300 books of every user under ALS fitted on the valid ratings."""
     from shelfwise.operators import retrieval
 
@@ -246,10 +246,10 @@ def recommendation_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each user's top 300 as one JSON array of ``{"bookId", "score"}``, best first."""
     from shelfwise.operators import retrieval
 
-    return retrieval.recommendation_documents(recommend_top_books(spark, tables_dir))
+    return retrieval.recommendation_documents(rank_books_for_users(spark, tables_dir))
 
 
-def answer_recommend_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+def answer_book_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every logged recommendation request with the requested user's document.
 
     User keys are matched exactly, as everywhere else; a request for an unknown, empty or

@@ -3,7 +3,7 @@ from shelfwise.__main__ import jobs, main
 
 def test_every_job_is_listed():
     names = set(jobs())
-    assert {"validate_book_ratings", "extract_keywords", "ingest_catalog_lines", "recommend_top_books"} <= names
+    assert {"validate_book_ratings", "extract_keywords", "ingest_catalog_lines", "rank_books_for_users"} <= names
     assert not any(n.startswith("run_") for n in names)
 
 

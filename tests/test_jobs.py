@@ -114,7 +114,7 @@ def test_exported_list_reads_back_as_the_frequency_vocabulary(spark, sf_small, t
 
 
 def test_requests_match_user_keys_exactly(spark, sf_small):
-    answers = ratings.answer_recommend_requests(spark, sf_small)
+    answers = ratings.answer_book_requests(spark, sf_small)
     requests = spark.read.parquet(f"{sf_small}/recommend_requests.parquet")
     assert answers.count() == requests.count()
     users = {r.user_no for r in ratings.build_user_index(spark, sf_small).collect()}
