@@ -226,7 +226,7 @@ def mse_with_repeated_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_top_books(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Approximate top-300 books of every indexed user under the formula model."""
+    """Top-300 books of every indexed user under the formula model."""
     from shelfwise.operators import retrieval
 
     model, _, users, books = fixed_model(spark, tables_dir)
