@@ -231,7 +231,8 @@ def near_groups(
         whole.join(group, "node", "left")
         .join(group.select(F.col("node").alias("cell"), F.col("component").alias("main")), "cell", "left")
         .select("cell", "node", F.coalesce("component", "node").alias("group"), F.coalesce("main", "cell").alias("main")), "cells")
-    group = written(components(found.union(links_outside(cells, nodes, texts, words, percent, most))), "components")
+    more = written(links_outside(cells, nodes, texts, words, percent, most), "edges")
+    group = written(components(group.toDF("a", "b").union(more)), "components")
     return (
         rows.join(nodes.select("content", "node"), "content", "left")
         .join(group, "node", "left")
