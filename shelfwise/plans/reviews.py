@@ -425,10 +425,13 @@ def run_rate_reviews_by_sentiment(spark: SparkSession, tables_dir: str, derived_
 
 
 def run_train_on_merged_ratings(spark: SparkSession, tables_dir: str, training_dir: str, model_dir: str) -> None:
-    """Append merged ratings to the training table, fit ALS and save model and indexes together."""
+    """Write the current merge to ``training_dir``, fit ALS on it and save model and indexes together.
+
+    Every run takes new folders, so a derived rating never outlives a real one for its pair.
+    """
     from shelfwise.plans.ratings import save_factor_model
 
-    merge_derived_ratings(spark, tables_dir).write.mode("append").parquet(training_dir)
+    merge_derived_ratings(spark, tables_dir).write.mode("errorifexists").parquet(training_dir)
     save_factor_model(*train_on_merged(spark.read.parquet(training_dir)), model_dir)
 
 

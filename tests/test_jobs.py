@@ -1,6 +1,7 @@
 """Jobs that write their outputs, run on the smallest tables into fresh folders."""
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from shelfwise.operators import validation
@@ -70,6 +71,8 @@ def test_merged_training_and_model_folder(spark, sf_small, tmp_dir):
     users = spark.read.parquet(f"{tmp_dir}/model/user_index")
     assert users.count() == merged.select("user_no").distinct().count()
     assert spark.read.parquet(f"{tmp_dir}/model/factors").where("side = 'user'").count() == users.count()
+    with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
+        reviews.run_train_on_merged_ratings(spark, sf_small, f"{tmp_dir}/training", f"{tmp_dir}/next_model")
 
 
 def test_landing_ingest_and_comment_file_jobs(spark, sf_small, tmp_dir):
