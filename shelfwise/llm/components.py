@@ -8,6 +8,14 @@ from pyspark.sql import functions as F
 from shelfwise.llm.rows import written
 
 
+def are_stars(links: DataFrame) -> bool:
+    """Whether every node of ``links`` (``u``, its smaller neighbour ``v``) is a centre or has one centre only."""
+    ends = links.select(F.explode(F.array(
+        F.struct(F.col("u").alias("node"), F.lit(1).alias("up")), F.struct(F.col("v").alias("node"), F.lit(0).alias("up")))).alias("end"))
+    ups = F.sum("end.up")
+    return ends.groupBy("end.node").agg(ups.alias("ups"), F.count("*").alias("n")).where("ups > 1 or (ups = 1 and n > 1)").isEmpty()
+
+
 def components(edges: DataFrame) -> DataFrame:
     """``node`` and ``component`` (its smallest reachable node) of every node in ``edges`` (``a``, ``b``).
 
@@ -19,15 +27,10 @@ def components(edges: DataFrame) -> DataFrame:
     lone = edges.where("a = b").select(F.col("a").alias("node"), F.col("a").alias("component"))
     links = edges.where("a != b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct()
     links = written(links, "links")
-    before = None
-    while True:
-        state = links.agg(F.count("*"), F.bit_xor(F.xxhash64("u", "v"))).first()
-        if state == before:
-            break
-        before = state
+    while not are_stars(links):
         both = links.union(links.select("v", "u"))
         low = both.groupBy("u").agg(F.least("u", F.min("v")).alias("low"))
-        larger = both.where("v > u").join(low, "u").select(F.col("v").alias("u"), F.col("low").alias("v")).distinct()
+        larger = both.where("v > u").join(low, "u").select(F.col("v").alias("u"), F.col("low").alias("v"))
         low = larger.groupBy("u").agg(F.min("v").alias("low"))
         smaller = larger.join(low, "u").where("v != low").select(F.col("v").alias("u"), F.col("low").alias("v"))
         links = written(smaller.union(low).distinct(), "links")
