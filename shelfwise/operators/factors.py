@@ -7,6 +7,8 @@ id = book_idx). Scores are dot products computed in double precision.
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -73,6 +75,30 @@ def book_vectors(factors: DataFrame) -> DataFrame:
     return factors.where(F.col("side") == "book").select(F.col("id").alias("book_idx"), F.col("features").alias("b"))
 
 
+def solve_user_vectors(encoded: DataFrame, factors: DataFrame, rank: int = 10, reg: float = 0.1) -> DataFrame:
+    """``user_id, n_ratings, features``: each user's best vector for the given book vectors.
+
+    It solves (V'V + reg n I) u = V'r over the user's n ratings r and their books' vectors V,
+    as a step of ALS does. The products are summed by component, so a user with very many
+    ratings is reduced before the shuffle.
+    """
+    rows, columns = np.triu_indices(rank)
+    b = [F.col("b")[i].cast("double") for i in range(rank)]
+
+    @F.pandas_udf("array<float>")
+    def solve(n: pd.Series, products: pd.Series, weighted: pd.Series) -> pd.Series:
+        left = np.zeros((len(n), rank, rank))
+        left[:, rows, columns] = left[:, columns, rows] = np.stack(products)
+        left += reg * n.to_numpy()[:, None, None] * np.eye(rank)
+        return pd.Series(list(np.linalg.solve(left, np.stack(weighted)[:, :, None])[:, :, 0]))
+
+    sums = encoded.join(book_vectors(factors), "book_idx").groupBy("user_id").agg(
+        F.count("*").alias("n_ratings"),
+        F.array(*[F.sum(b[i] * b[j]) for i, j in zip(rows.tolist(), columns.tolist(), strict=True)]).alias("products"),
+        F.array(*[F.sum(x * F.col("rating")) for x in b]).alias("weighted"))
+    return sums.select("user_id", "n_ratings", solve("n_ratings", "products", "weighted").alias("features"))
+
+
 def score_rows(rows: DataFrame, factors: DataFrame) -> DataFrame:
     """Add ``prediction`` to rows with ``user_id, book_idx``; rows without vectors drop out."""
     return (

@@ -3,12 +3,15 @@ file-driven rating jobs that rate unrated comment lines."""
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.operators import naive_bayes as nb
 from shelfwise.operators.text_model import TextModel, fit_text_model
 from shelfwise.plans.reviews import edited_vocabulary
+from shelfwise.session import scratch_path
 from shelfwise.sources import landing
 from shelfwise.sources.sinks import append_rating_lines
 from shelfwise.sources.tables import read_table
@@ -70,7 +73,7 @@ def _landing(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def ingest_rating_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed rows of the parsable ``user,book,rating`` lines."""
-    return landing.rating_lines(landing.feed_lines(_landing(spark, tables_dir), "ratings"))[0]
+    return _ingested(spark, tables_dir, "ratings")
 
 
 def quarantine_rating_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -80,17 +83,17 @@ def quarantine_rating_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def ingest_rated_comment_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed rows of rated comment lines with at least four fields."""
-    return landing.rated_comment_lines(landing.feed_lines(_landing(spark, tables_dir), "rated_comments"))[0]
+    return _ingested(spark, tables_dir, "rated_comments")
 
 
 def ingest_unrated_comment_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed rows of unrated comment lines with three fields and an integer book."""
-    return landing.unrated_comment_lines(landing.feed_lines(_landing(spark, tables_dir), "unrated_comments"))[0]
+    return _ingested(spark, tables_dir, "unrated_comments")
 
 
 def ingest_catalog_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One attribute list per book id; a later line for an id replaces earlier ones."""
-    return landing.catalog_lines(landing.feed_lines(_landing(spark, tables_dir), "catalog"))[0]
+    return _ingested(spark, tables_dir, "catalog")
 
 
 def load_edited_vocabulary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -128,30 +131,41 @@ def rate_comment_files_by_sentiment(spark: SparkSession, tables_dir: str) -> Dat
     return scored.select(*LINE_KEYS, "user_no", "book_id", "score", nb.score_to_rating(F.col("score")).alias("rating"))
 
 
-def run_ingest_landing(spark: SparkSession, tables_dir: str, out_dir: str) -> None:
-    """Write typed tables and quarantines of every feed under ``out_dir``."""
+PARSERS = {
+    "ratings": landing.rating_lines,
+    "rated_comments": landing.rated_comment_lines,
+    "unrated_comments": landing.unrated_comment_lines,
+    "catalog": landing.catalog_lines,
+}
+
+
+def run_ingest_landing(spark: SparkSession, tables_dir: str, out_dir: str, feeds: Iterable[str] = tuple(PARSERS)) -> None:
+    """Write typed tables and quarantines of the ``feeds`` under ``out_dir``."""
     lines = _landing(spark, tables_dir)
-    for feed, parse in [
-        ("ratings", landing.rating_lines),
-        ("rated_comments", landing.rated_comment_lines),
-        ("unrated_comments", landing.unrated_comment_lines),
-        ("catalog", landing.catalog_lines),
-    ]:
-        rows, bad = parse(landing.feed_lines(lines, feed))
+    for feed in feeds:
+        rows, bad = PARSERS[feed](landing.feed_lines(lines, feed))
         rows.write.mode("overwrite").parquet(f"{out_dir}/{feed}")
         bad.write.mode("overwrite").parquet(f"{out_dir}/{feed}_quarantine")
 
 
+def _ingested(spark: SparkSession, tables_dir: str, feed: str) -> DataFrame:
+    """The typed table of one feed, written with its quarantine and read back."""
+    out_dir = scratch_path(spark, "ingested")
+    run_ingest_landing(spark, tables_dir, out_dir, [feed])
+    return spark.read.parquet(f"{out_dir}/{feed}")
+
+
+def _quarantine_comments(spark: SparkSession, tables_dir: str, quarantine_dir: str) -> None:
+    """Write the malformed lines of both comment feeds."""
+    for feed in ("rated_comments", "unrated_comments"):
+        bad = PARSERS[feed](landing.feed_lines(_landing(spark, tables_dir), feed))[1]
+        bad.write.mode("overwrite").parquet(f"{quarantine_dir}/{feed}")
+
+
 def run_rate_comment_files_by_naive_bayes(spark: SparkSession, tables_dir: str, derived_dir: str,
                                           quarantine_dir: str) -> None:
     """Quarantine malformed comment lines, rate the rest and append rating lines."""
-    lines = _landing(spark, tables_dir)
-    landing.rated_comment_lines(landing.feed_lines(lines, "rated_comments"))[1].write.mode("overwrite").parquet(
-        f"{quarantine_dir}/rated_comments"
-    )
-    landing.unrated_comment_lines(landing.feed_lines(lines, "unrated_comments"))[1].write.mode(
-        "overwrite"
-    ).parquet(f"{quarantine_dir}/unrated_comments")
+    _quarantine_comments(spark, tables_dir, quarantine_dir)
     append_rating_lines(rate_comment_files_by_naive_bayes(spark, tables_dir), derived_dir)
 
 
@@ -160,10 +174,7 @@ def run_rate_comment_files_by_sentiment(spark: SparkSession, tables_dir: str, de
     """Quarantine malformed lines, append sentiment rating lines; returns the converted count."""
     from pyspark.sql import Observation
 
-    lines = _landing(spark, tables_dir)
-    landing.unrated_comment_lines(landing.feed_lines(lines, "unrated_comments"))[1].write.mode(
-        "overwrite"
-    ).parquet(f"{quarantine_dir}/unrated_comments")
+    _quarantine_comments(spark, tables_dir, quarantine_dir)
     rated = rate_comment_files_by_sentiment(spark, tables_dir).where(F.col("rating").isNotNull())
     seen = Observation("converted")
     append_rating_lines(rated.observe(seen, F.count(F.lit(1)).alias("n")), derived_dir)

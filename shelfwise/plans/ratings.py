@@ -7,8 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.operators import factors, indexing, latest, validation
+from shelfwise.session import scratch_path
 from shelfwise.sources.tables import read_table
 
+#: When the model that the update jobs start from was saved.
+SAVED_AT = "2024-01-01 00:00:00+00:00"
+
 VALID_RATINGS_SQL = """
 SELECT user_no, book_id, rating, rated_at, ingested_at, channel
 FROM book_ratings
@@ -120,6 +124,18 @@ SELECT count(*) AS n, avg((j.rating - per_row.prediction) ^ 2) AS mse
 FROM j JOIN per_row USING (user_id, book_idx)
 """
 
+TOP_BOOKS_SQL = f"""
+WITH {_FIXED_VECTORS_SQL},
+ranked AS (
+  SELECT user_id, book_idx, list_dot_product(u, b) AS score,
+         row_number() OVER (PARTITION BY user_id ORDER BY list_dot_product(u, b) DESC, book_idx) AS rank
+  FROM users CROSS JOIN books
+)
+SELECT user_no, CAST(rank AS INTEGER) AS rank, book_id, score
+FROM ranked JOIN ({USER_INDEX_SQL}) USING (user_id) JOIN ({BOOK_INDEX_SQL}) USING (book_idx)
+WHERE rank <= 300
+"""
+
 
 def valid_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The valid ratings of ``book_ratings`` (see :func:`validate_book_ratings`)."""
@@ -129,10 +145,11 @@ def valid_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
 def validate_book_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid ratings of ``book_ratings``: key present, book present, 1 to 5 stars.
 
-    :func:`shelfwise.operators.validation.write_checked_ratings` writes these rows and
-    the quarantine (with the first failing reason) in one pass.
+    They are read from the checked table, which also holds the quarantine with its reasons.
     """
-    return valid_ratings(spark, tables_dir)
+    checked = scratch_path(spark, "checked-ratings")
+    run_validate_book_ratings(spark, tables_dir, checked)
+    return validation.read_checked_valid(spark, checked)
 
 
 def quarantine_book_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -142,12 +159,16 @@ def quarantine_book_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def upsert_latest_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each user's current rating of each book, merging re-ratings and repeated rows."""
-    return latest.current_ratings(valid_ratings(spark, tables_dir))
+    snapshot = scratch_path(spark, "current-ratings")
+    run_upsert_latest_ratings(spark, tables_dir, snapshot)
+    return spark.read.parquet(snapshot)
 
 
 def upsert_book_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The current catalog: the latest revision of every book in the change feed."""
-    return latest.current_catalog(read_table(spark, tables_dir, "books"))
+    snapshot = scratch_path(spark, "catalog")
+    run_upsert_book_catalog(spark, tables_dir, snapshot)
+    return spark.read.parquet(snapshot)
 
 
 def build_user_index(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -158,8 +179,7 @@ def build_user_index(spark: SparkSession, tables_dir: str) -> DataFrame:
 def extend_user_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     """An index saved from ratings ingested before 2024, extended by all later users."""
     valid = valid_ratings(spark, tables_dir)
-    cutoff = F.lit("2024-01-01 00:00:00+00:00").cast("timestamp")
-    existing = indexing.build_user_index(valid.where(F.col("ingested_at") < cutoff))
+    existing = indexing.build_user_index(valid.where(F.col("ingested_at") < F.lit(SAVED_AT).cast("timestamp")))
     return indexing.extend_user_index(existing, valid)
 
 
@@ -226,7 +246,12 @@ def mse_with_repeated_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_top_books(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Top-300 books of every indexed user under the formula model."""
+    """As :func:`top_books`: the exact search skips enough books to need no approximation."""
+    return top_books(spark, tables_dir)
+
+
+def top_books(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact top-300 books of every indexed user under the formula model."""
     from shelfwise.operators import retrieval
 
     model, _, users, books = fixed_model(spark, tables_dir)
@@ -252,11 +277,38 @@ def recommendation_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def answer_book_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every logged recommendation request with the requested user's document.
 
+    The model is trained and saved first. With a saved one, :func:`answer_from_model` does
+    the rest.
+    """
+    model_dir = scratch_path(spark, "factor-model")
+    run_train_als(spark, tables_dir, model_dir)
+    return answer_from_model(read_table(spark, tables_dir, "recommend_requests"), model_dir)
+
+
+def books_from_model(asked: DataFrame, model_dir: str) -> DataFrame:
+    """Top-300 books, by a saved model, of the users whose ``user_no`` is in ``asked``.
+
+    Only these users are ranked, and each once. Null and unknown keys give no rows.
+    """
+    from shelfwise.operators import retrieval
+
+    model, users, books = load_factor_model(asked.sparkSession, model_dir)
+    users = users.join(asked.select("user_no").distinct(), "user_no", "left_semi")
+    ranked = users.select(F.lit("user").alias("side"), F.col("user_id").alias("id"))
+    model = model.where("side = 'book'").unionByName(model.join(ranked, ["side", "id"], "left_semi"))
+    return retrieval.decode_top_books(retrieval.top_books(model), users, books)
+
+
+def answer_from_model(requests: DataFrame, model_dir: str) -> DataFrame:
+    """Every request with the document of its ``userno``, from a saved model.
+
     User keys are matched exactly, as everywhere else; a request for an unknown, empty or
     missing key is kept with ``known = false`` and no recommendations.
     """
-    docs = recommendation_documents(spark, tables_dir)
-    requests = read_table(spark, tables_dir, "recommend_requests")
+    from shelfwise.operators import retrieval
+
+    docs = retrieval.recommendation_documents(
+        books_from_model(requests.select(F.col("userno").alias("user_no")), model_dir))
     return (
         requests.join(docs, requests["userno"] == docs["user_no"], "left")
         .select("request_id", "requested_at", "userno", "client",
@@ -264,6 +316,25 @@ def answer_book_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def evaluate_saved_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every valid rating with its prediction by ALS fitted on them, saved and loaded again."""
+    model_dir, out_dir = scratch_path(spark, "factor-model"), scratch_path(spark, "evaluation")
+    run_train_als(spark, tables_dir, model_dir)
+    run_evaluate_model(spark.newSession(), tables_dir, model_dir, out_dir)
+    return spark.read.parquet(f"{out_dir}/actual_predicted").select("user_no", "book_id", "rating", "prediction")
+
+
+def refresh_user_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """New vectors of the users who rated since the formula model was saved."""
+    valid, since = valid_ratings(spark, tables_dir), F.lit(SAVED_AT).cast("timestamp")
+    users = indexing.build_user_index(valid.where(F.col("ingested_at") < since))
+    books = indexing.build_book_index(valid)
+    old, new = scratch_path(spark, "factor-model"), scratch_path(spark, "factor-model")
+    save_factor_model(factors.fixed_factor_model(users, books), users, books, old)
+    run_refresh_users(valid, valid.where(F.col("ingested_at") >= since), old, new)
+    return spark.read.parquet(f"{new}/refreshed").select("user_no", "n_ratings", "features")
+
+
 # --- Jobs that write their outputs ---------------------------------------------------
 def run_validate_book_ratings(spark: SparkSession, tables_dir: str, checked_dir: str) -> None:
     """Write valid ratings and the quarantine (with reasons) as one table, in one pass."""
@@ -310,6 +381,27 @@ def load_factor_model(spark: SparkSession, model_dir: str) -> tuple[DataFrame, D
     )
 
 
+def run_refresh_users(ratings: DataFrame, recent: DataFrame, model_dir: str, out_dir: str) -> None:
+    """Save a model to ``out_dir`` that differs in the vectors of the users in ``recent``.
+
+    Their vectors are solved from all their rows in ``ratings``. New users get ids after the
+    old ones. Book vectors stay, and ratings of books without one are left out. The solved
+    vectors are also written on their own, as ``refreshed``.
+    """
+    model, users, books = load_factor_model(ratings.sparkSession, model_dir)
+    recent = recent.select("user_no").distinct()
+    indexing.extend_user_index(users, recent).write.mode("errorifexists").parquet(f"{out_dir}/user_index")
+    users = ratings.sparkSession.read.parquet(f"{out_dir}/user_index")
+    encoded = indexing.encode_ratings(ratings.join(recent, "user_no", "left_semi"), users, books)
+    solved = factors.solve_user_vectors(encoded, model).join(users, "user_id")
+    solved.write.mode("errorifexists").parquet(f"{out_dir}/refreshed")
+    solved = ratings.sparkSession.read.parquet(f"{out_dir}/refreshed").select(
+        F.lit("user").alias("side"), F.col("user_id").alias("id"), "features")
+    kept = model.join(solved, ["side", "id"], "left_anti")
+    kept.unionByName(solved).write.mode("errorifexists").parquet(f"{out_dir}/factors")
+    books.write.mode("errorifexists").parquet(f"{out_dir}/book_index")
+
+
 def run_evaluate_model(spark: SparkSession, tables_dir: str, model_dir: str, out_dir: str,
                        repeated_pairs: bool = False) -> tuple[int, float | None]:
     """Predict every rated pair with a saved model, write the predictions and the
@@ -321,7 +413,8 @@ def run_evaluate_model(spark: SparkSession, tables_dir: str, model_dir: str, out
     model, users, books = load_factor_model(spark, model_dir)
     encoded = indexing.encode_ratings(valid_ratings(spark, tables_dir), users, books)
     factors.predict_pairs(encoded, model).write.mode("overwrite").parquet(f"{out_dir}/predictions")
-    factors.join_actual_predicted(encoded, model).write.mode("overwrite").parquet(f"{out_dir}/actual_predicted")
+    predicted = factors.join_actual_predicted(encoded, model)
+    predicted.join(users, "user_id").join(books, "book_idx").write.mode("overwrite").parquet(f"{out_dir}/actual_predicted")
     joined = spark.read.parquet(f"{out_dir}/actual_predicted")
     error = factors.mse_with_repeated_pairs(joined) if repeated_pairs else factors.training_mse(joined)
     n, mse = error.first()

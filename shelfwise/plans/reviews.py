@@ -12,9 +12,9 @@ from shelfwise.operators import naive_bayes as nb
 from shelfwise.operators.text_model import TextModel, fit_text_model
 from shelfwise.plans.ratings import valid_ratings
 from shelfwise.session import scratch_path
-from shelfwise.sources.sinks import append_rating_lines, keyword_list_lines, rating_line_rows
+from shelfwise.sources.sinks import append_rating_lines
 from shelfwise.sources.tables import read_table
-from shelfwise.sources.vocabulary import vocabulary_from_lines
+from shelfwise.sources.vocabulary import read_list_lines, vocabulary_from_lines
 
 KEYS = ["review_id"]
 TEXT = "body"
@@ -240,11 +240,10 @@ def top_vocabulary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def export_keyword_frequencies(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The ranked ``('term', freq)`` list a person edits into the vocabulary.
-
-    :func:`shelfwise.sources.sinks.write_keyword_list` replaces the file with it.
-    """
-    return keyword_list_lines(keyword_frequencies(spark, tables_dir))
+    """The ranked ``('term', freq)`` list a person edits into the vocabulary, written and read back."""
+    written = scratch_path(spark, "keyword-list")
+    run_export_keyword_frequencies(spark, tables_dir, written)
+    return read_list_lines(spark, written).withColumn("line_no", F.col("line_no").cast("long"))
 
 
 def vectorize_keywords(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -397,13 +396,17 @@ def train_on_merged(merged: DataFrame):
 
 
 def train_on_merged_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """ALS factors fitted on real plus review-derived ratings."""
-    return train_on_merged(merge_derived_ratings(spark, tables_dir))[0]
+    """ALS factors fitted on real plus review-derived ratings, from the saved model."""
+    training, model = scratch_path(spark, "training-ratings"), scratch_path(spark, "factor-model")
+    run_train_on_merged_ratings(spark, tables_dir, training, model)
+    return spark.read.parquet(f"{model}/factors")
 
 
 def write_rating_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``user,book,rating`` lines of the derived ratings, as the rating reader takes them."""
-    return rating_line_rows(rate_reviews_by_naive_bayes(spark, tables_dir))
+    lines = scratch_path(spark, "rating-lines")
+    run_rate_reviews_by_naive_bayes(spark, tables_dir, lines)
+    return spark.read.text(lines, lineSep="\n").toDF("line")
 
 
 # --- Jobs that write their outputs ---------------------------------------------------

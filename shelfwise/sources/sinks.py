@@ -18,17 +18,6 @@ def append_rating_lines(ratings: DataFrame, path: str) -> None:
     rating_line_rows(ratings).write.mode("append").text(path)
 
 
-def keyword_list_lines(freqs: DataFrame) -> DataFrame:
-    """``line_no, line``: ``('term', freq)`` lines, most frequent first, ties by term."""
-    from shelfwise.operators.indexing import number_rows
-
-    numbered = number_rows(freqs.select("term", "freq"), [F.desc("freq"), F.asc("term")], "line_no", start=1)
-    return numbered.select(
-        F.col("line_no").cast("long").alias("line_no"),
-        F.concat(F.lit("('"), F.col("term"), F.lit("', "), F.col("freq").cast("string"), F.lit(")")).alias("line"),
-    )
-
-
 def write_keyword_list(freqs: DataFrame, path: str) -> None:
     """Replace the keyword list at ``path``: one line per term, in list order.
 

@@ -1,5 +1,6 @@
 """Jobs that write their outputs, run on the smallest tables into fresh folders."""
 
+import numpy as np
 import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
@@ -124,3 +125,50 @@ def test_requests_match_user_keys_exactly(spark, sf_small):
     for r in answers.select("userno", "known", "recommendations").collect():
         assert r.known == (r.userno in users)
         assert (r.recommendations is not None) == r.known
+
+
+def test_a_saved_model_answers_only_those_who_ask(spark, sf_small, tmp_dir):
+    model, _, users, books = ratings.fixed_model(spark, sf_small)
+    ratings.save_factor_model(model, users, books, f"{tmp_dir}/model")
+    known = [r.user_no for r in users.orderBy("user_id").limit(3).collect()]
+    asked = spark.createDataFrame([(k,) for k in [*known, known[0], f" {known[1]} ", "", None]], "user_no string")
+    got = ratings.books_from_model(asked, f"{tmp_dir}/model")
+    assert _rows(got) == _rows(ratings.top_books(spark, sf_small).where(F.col("user_no").isin(known)))
+    assert ratings.books_from_model(asked.limit(0), f"{tmp_dir}/model").count() == 0
+
+
+def test_saved_model_predicts_every_valid_rating(spark, sf_small):
+    rows = ratings.evaluate_saved_model(spark, sf_small)
+    valid = ratings.valid_ratings(spark, sf_small).select("user_no", "book_id", "rating")
+    assert _rows(rows.drop("prediction")) == _rows(valid)
+    assert rows.where("prediction is null or isnan(prediction)").isEmpty()
+    # Each user's vector minimises squared error plus a penalty, which makes this sum positive.
+    assert rows.groupBy("user_no").agg(F.sum(F.expr("prediction * (rating - prediction)")).alias("s")).where("s <= 0").isEmpty()
+
+
+def test_refreshed_vectors_solve_the_normal_equations(spark, tmp_dir):
+    rng = np.random.default_rng(4)
+    vectors = rng.normal(size=(6, 10)).astype(np.float32)
+    stars = [("old", 1, 5), ("old", 2, 1), ("old", 2, 1), ("new", 3, 4), ("idle", 4, 2), ("new", 99, 3)]
+    rated = spark.createDataFrame(stars, "user_no string, book_id long, rating int")
+    model = spark.createDataFrame(
+        [("book", i, v.tolist()) for i, v in enumerate(vectors)] + [("user", i, [0.5] * 10) for i in range(2)],
+        "side string, id int, features array<float>")
+    users = spark.createDataFrame([("idle", 0), ("old", 1)], "user_no string, user_id int")
+    books = spark.createDataFrame([(i, i) for i in range(6)], "book_id long, book_idx int")
+    ratings.save_factor_model(model, users, books, f"{tmp_dir}/model")
+    ratings.run_refresh_users(rated, rated.where("user_no != 'idle'"), f"{tmp_dir}/model", f"{tmp_dir}/next")
+    model, users, books = ratings.load_factor_model(spark, f"{tmp_dir}/next")
+    assert {r.user_no: r.user_id for r in users.collect()} == {"idle": 0, "old": 1, "new": 2}
+    found = {(r.side, r.id): r.features for r in model.collect()}
+    assert found["user", 0] == [0.5] * 10 and len(found) == 9
+    for user, of in ((1, stars[:3]), (2, stars[3:4])):
+        v, r = vectors[[b for _, b, _ in of]].astype(float), [s for _, _, s in of]
+        assert found["user", user] == pytest.approx(np.linalg.solve(v.T @ v + 0.1 * len(of) * np.eye(10), v.T @ r), rel=1e-5, abs=1e-7)
+
+
+def test_comment_jobs_quarantine_malformed_lines_of_both_feeds(spark, sf_small, tmp_dir):
+    files.run_rate_comment_files_by_sentiment(spark, sf_small, f"{tmp_dir}/derived", f"{tmp_dir}/bad")
+    files.run_ingest_landing(spark, sf_small, f"{tmp_dir}/typed")
+    for feed in ("rated_comments", "unrated_comments"):
+        assert _rows(spark.read.parquet(f"{tmp_dir}/bad/{feed}")) == _rows(spark.read.parquet(f"{tmp_dir}/typed/{feed}_quarantine"))

@@ -18,6 +18,7 @@ CASES = [
     ("join_actual_predicted", R.join_actual_predicted, R.ACTUAL_PREDICTED_SQL),
     ("training_mse", R.training_mse, R.TRAINING_MSE_SQL),
     ("mse_with_repeated_pairs", R.mse_with_repeated_pairs, R.REPEATED_PAIRS_MSE_SQL),
+    ("top_books", R.top_books, R.TOP_BOOKS_SQL),
 ]
 
 
