@@ -1,4 +1,4 @@
-"""Repeated runs of lines: winnowed fingerprints find them, and the first copy of each stays.
+"""Repeated runs of lines: fingerprints find them, and the first copy of each stays.
 
 Everything here is a DataFrame operation, so texts stay in the JVM.
 """
@@ -18,22 +18,32 @@ def word_count(line: Column) -> Column:
 
 
 def fingerprints(lines: DataFrame, run_words: int, gram_words: int) -> DataFrame:
-    """Selected grams of every document: ``gram``, ``id``, ``doc`` and ``at``, the line where it begins.
+    """Hashed runs of every document: ``gram``, ``id``, ``doc`` and ``at``, the line where each begins.
 
     A gram is the shortest run of lines from a line on with ``gram_words`` words. In each
     shortest run with ``run_words`` words, the gram with the smallest hash is selected. The
     choice depends on nothing outside the run, so equal runs select equal grams.
+
+    An earlier text may hold such a gram without the run around it. So each shortest run with
+    ``run_words`` words that starts or ends at a line is hashed as a whole too. These runs
+    cover every line of a longer one.
     """
     in_doc = Window.partitionBy("doc").orderBy("at")
-    placed = lines.withColumn("before", F.sum("words").over(in_doc) - F.col("words")).withColumn(
+    placed = lines.withColumn("upto", F.sum("words").over(in_doc)).withColumn("before", F.col("upto") - F.col("words")).withColumn(
         "all", F.sum("words").over(Window.partitionBy("doc")))
     ahead = lambda words: Window.partitionBy("doc").orderBy("before").rangeBetween(0, words)
+    behind = Window.partitionBy("doc").orderBy("upto").rangeBetween(1 - run_words, 0)
     grams = placed.withColumn("gram", F.when(
         F.col("all") - F.col("before") >= gram_words, F.xxhash64(F.collect_list("check").over(ahead(gram_words - 1)))))
-    chosen = F.min(F.struct("gram", "at")).over(ahead(run_words - gram_words))
+    whole = lambda window: F.xxhash64(F.collect_list("code").over(window)).alias("gram")
+    fits = F.col("all") - F.col("before") >= run_words
+    found = F.array(
+        F.when(fits, F.min(F.struct("gram", "at")).over(ahead(run_words - gram_words))),
+        F.when(fits, F.struct(whole(ahead(run_words - 1)), "at")),
+        F.when(F.col("upto") >= run_words, F.struct(whole(behind), F.min("at").over(behind).alias("at"))))
     return (
-        grams.withColumn("chosen", F.when(F.col("all") - F.col("before") >= run_words, chosen))
-        .where("chosen is not null").select("chosen.gram", "id", "doc", "chosen.at").distinct()
+        grams.select("id", "doc", found.alias("found")).select("id", "doc", F.explode("found").alias("found"))
+        .where("found is not null").select("found.gram", "id", "doc", "found.at").distinct()
     )
 
 
@@ -48,8 +58,8 @@ def repeated_runs(docs: DataFrame, id_col: str, text_col: str, run_words: int, g
     """``doc`` (a row key) and ``runs``, the first and last line number of each repeated run."""
     numbered = docs.select(
         row_key(id_col, text_col).alias("doc"), F.col(id_col).alias("id"),
-        F.posexplode(F.split(F.col(text_col), "\n")).alias("line", "content"),
-    ).select("doc", "id", "line", word_count(F.col("content")).alias("words"), F.xxhash64("content").alias("code"), F.hash("content").alias("check"))
+        F.split(F.col(text_col), "\n").alias("parts"),
+    ).select("doc", "id", F.posexplode("parts").alias("line", "content")).select("doc", "id", "line", word_count(F.col("content")).alias("words"), F.xxhash64("content").alias("code"), F.hash("content").alias("check"))
     by_doc = Window.partitionBy("doc").orderBy("line")
     lines = written(
         numbered.where("words > 0").repartition("doc").dropDuplicates(["doc", "line"])
@@ -61,6 +71,11 @@ def repeated_runs(docs: DataFrame, id_col: str, text_col: str, run_words: int, g
         grams.join(first, "gram").where("doc != first.doc or at != first.at")
         .select("doc", "at", F.col("first.doc").alias("source"), F.col("first.at").alias("from"))
     )
+    # Matches of neighbouring lines with neighbouring lines extend to the same run: the first is enough.
+    along = Window.partitionBy("doc").orderBy("source", F.col("at") - F.col("from"), "at")
+    last = F.lag(F.struct("source", (F.col("at") - F.col("from")).alias("shift"), "at")).over(along)
+    matches = matches.withColumn("last", last).where(
+        "last is null or last.source != source or last.shift != at - from or last.at < at - 1").drop("last")
     arrays = lines.groupBy("doc").agg(F.array_sort(F.collect_list(F.struct("at", "line", "code"))).alias("lines")).select(
         "doc", F.col("lines.line").alias("numbers"), F.col("lines.code").alias("codes"))
     sources = arrays.select(F.col("doc").alias("source"), F.col("codes").alias("theirs"))
@@ -87,7 +102,8 @@ def without_repeated_lines(
     Returns the columns of ``docs``, with the new text, and ``removed_lines``. A text of which
     nothing is left becomes empty. Blank lines count only within a run. Null texts stay null.
     Repeated rows (equal id and text) are treated as one and get the same text. A fingerprint
-    that very many texts share is joined with its first place only.
+    that very many texts share is joined with its first place only; that place holds all of a
+    run that was hashed as a whole.
     """
     runs = repeated_runs(docs, id_col, text_col, run_words, gram_words)
     held = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), row_key(id_col, text_col).alias("doc"))

@@ -132,6 +132,25 @@ def test_later_runs_of_lines_go_and_one_copy_stays(spark):
     assert left[4].strip() == ""
 
 
+def test_repeated_runs_go_though_an_earlier_text_holds_a_part(spark):
+    rng, texts = random.Random(6), []
+    for case in range(60):
+        line = lambda n: " ".join(f"c{case}w{rng.randrange(10**6)}" for _ in range(n))
+        passage = [line(20) for _ in range(3)]
+        texts += [[line(20), passage[1], line(20)], [line(9), *passage, line(9)], [line(5), *passage]]
+        long = [line(rng.randrange(1, 25)) for _ in range(20)]
+        edited = [*long[:9], line(20), *long[10:]]
+        texts += [long, edited, edited]
+    docs = table(spark, [(i, "\n".join(t)) for i, t in enumerate(texts)])
+    left = {r.doc_id: set(r.text.split("\n")) for r in line_dedup.without_repeated_lines(docs).collect()}
+    seen = set()
+    for i, text in enumerate(texts):
+        runs = [tuple(text[a:b]) for a in range(len(text)) for b in range(a + 1, len(text) + 1) if len(" ".join(text[a:b]).split()) >= 40]
+        assert not left[i] & {line for run in runs if run in seen for line in run}
+        seen.update(runs)
+    assert set().union(*left.values()) - {""} == {line for text in texts for line in text}
+
+
 def test_identifiers_and_terms_that_reveal_them(spark):
     # Made-up people and addresses for the test.
     texts = [(i, f"{words(8, i)} Zebulon wrote from z.b@mail.example.org {words(8, 50 + i)}") for i in range(6)]
