@@ -1,14 +1,15 @@
 """Personal data in texts: identifiers of known forms, and the terms that give them away.
 
-An identifier such as an email address is protected. A term that stands beside one identifier
-again and again, and seldom elsewhere, reveals it even when the identifier is removed. How
-strongly is estimated from the whole corpus: the term's pointwise mutual information with the
-identifier, as a share of all the information that the identifier carries.
+An identifier such as an email address is protected. A term that is in the texts with one
+identifier again and again, and seldom in others, reveals it even when the identifier is
+removed. How strongly is estimated from the whole corpus: the term's pointwise mutual
+information with the identifier, as a share of all the information that the identifier carries.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 
 import pandas as pd
@@ -25,6 +26,8 @@ CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 DIGITS = re.compile(r"[^0-9]+")
 WORD = re.compile(r"\w{3,}")
+#: The same words for Spark's regular expressions.
+SQL_WORD = r"[\p{L}\p{N}_]{3,}"
 
 
 def emails(text: str) -> Iterator[tuple[int, int]]:
@@ -58,70 +61,111 @@ def identifiers(text: str) -> list[tuple[int, int, int]]:
     return sorted(found)
 
 
-def beside(text: str, spans: list[tuple[int, int, int]], reach: int) -> Iterator[tuple[str, str, int, int]]:
-    """Identifier, term, start and end for each word within ``reach`` characters of an identifier."""
-    for start, _, end in spans:
-        for low, high in ((max(start - reach, 0), start), (end, min(end + reach, len(text)))):
-            for word in WORD.finditer(text, low, high):
-                cut = (low > 0 and word.start() == low) or (high < len(text) and word.end() == high and high != start)
-                if not cut and not any(s < word.end() and word.start() < e for s, _, e in spans):
-                    yield text[start:end].lower(), word[0].lower(), word.start(), word.end()
+def outside(text: str, spans: list[tuple[int, int, int]]) -> Iterator[re.Match]:
+    """The words of the text that overlap none of the sorted spans."""
+    at = reached = 0
+    for word in WORD.finditer(text):
+        while at < len(spans) and spans[at][0] < word.end():
+            reached = max(reached, spans[at][2])
+            at += 1
+        if word.start() >= reached:
+            yield word
+
+
+def context(text: str, spans: list[tuple[int, int, int]], reach: int) -> tuple[list[str], list[str], list[str]]:
+    """The distinct identifiers, the terms within ``reach`` characters of them, and all distinct terms."""
+    if not spans:
+        return [], [], []
+    words = list(outside(text, spans))
+    terms, starts, ends = [w[0].lower() for w in words], [w.start() for w in words], [w.end() for w in words]
+    near = [t for start, _, end in spans for t in terms[bisect_left(starts, start - reach) : bisect_right(ends, end + reach)]]
+    return sorted({text[start:end].lower() for start, _, end in spans}), near, sorted(set(terms))
 
 
 SPANS = "array<struct<start:int,kind:int,end:int>>"
-NEAR = "array<struct<identifier:string,term:string,start:int,end:int>>"
 
 
 def scanned(docs: DataFrame, id_col: str, text_col: str, reach: int) -> DataFrame:
-    """``row``, the id, ``known`` (spans of identifiers) and ``near`` (the terms beside them)."""
+    """``row``, the id, ``known`` (spans of identifiers) and, if there are any, ``identifiers``, ``surroundings`` and ``terms``."""
     def scan(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in parts:
             known = [identifiers(t or "") for t in part["text"]]
-            near = [list(beside(t, k, reach)) if k else [] for t, k in zip(part["text"], known, strict=True)]
-            yield part.drop(columns="text").assign(known=known, near=near)
+            found = [context(t, k, reach) for t, k in zip(part["text"], known, strict=True)]
+            yield part.drop(columns="text").assign(
+                known=known, identifiers=[f[0] for f in found], near=[f[1] for f in found], terms=[f[2] for f in found])
 
     kind = docs.schema[id_col].dataType.simpleString()
     rows = docs.select(row_key(id_col, text_col).alias("row"), F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    return rows.mapInPandas(scan, f"row binary, id {kind}, known {SPANS}, near {NEAR}")
+    made = rows.mapInPandas(scan, f"row binary, id {kind}, known {SPANS}, identifiers array<string>, near array<string>, terms array<string>")
+    return made.withColumn("near", F.xxhash64("near")).withColumnRenamed("near", "surroundings")
+
 
+def all_terms(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """``row`` and ``term`` for each distinct term of each text."""
+    words = F.regexp_extract_all(F.col(text_col), F.lit(SQL_WORD), F.lit(0))
+    held = docs.select(row_key(id_col, text_col).alias("row"), F.array_distinct(F.transform(words, F.lower)).alias("terms"))
+    return held.select("row", F.explode("terms").alias("term"))
 
-def revealing(near: DataFrame, docs: DataFrame, text_col: str, disclosure: float, support: int) -> DataFrame:
-    """``identifier`` and ``term`` for each term that discloses the identifier beyond the threshold.
 
-    ``support`` is how many different surroundings must show the two together, so copies of
-    one text are no evidence. Terms are counted over all texts.
+def revealing(found: DataFrame, terms: DataFrame, disclosure: float, support: int) -> DataFrame:
+    """Each ``term`` that discloses some identifier beyond the threshold.
+
+    Texts are counted, so it does not matter how often or where in a text a term stands.
+    ``support`` is how many different surroundings of the identifier must go with the term, so
+    copies of one text are no evidence. Nor is a term whose texts may all hold a frequent
+    identifier by chance.
     """
+    held = found.where(F.size("identifiers") > 0).select("row", "surroundings", "terms", F.explode("identifiers").alias("identifier"))
+    whole = (
+        held.groupBy("identifier", "surroundings").agg(F.count("*").alias("n"), F.sum(F.xxhash64("row") % (1 << 31)).alias("rows"), F.bit_xor(F.xxhash64("row")).alias("mix"))
+        .groupBy("identifier").agg(F.sum("n").alias("holders"), F.count("*").alias("seen"), F.sum("rows").alias("rows"), F.bit_xor("mix").alias("mix"))
+        .where(F.col("seen") >= support)
+        # Identifiers that the same texts hold go with the same terms: one stands for all.
+        .groupBy("holders", "rows", "mix").agg(F.min("identifier").alias("identifier")).select("identifier", "holders")
+    )
+    whole = written(whole, "identifiers")
     together = (
-        near.groupBy("identifier", "term", "surroundings").agg(F.count("*").alias("n"))
-        .groupBy("identifier", "term").agg(F.sum("n").alias("together"), F.count("*").alias("seen"))
+        held.join(whole, "identifier").select("identifier", "holders", "surroundings", F.explode("terms").alias("term"))
+        .groupBy("identifier", "holders", "term", "surroundings").agg(F.count("*").alias("n"))
+        .groupBy("identifier", "holders", "term").agg(F.sum("n").alias("together"), F.count("*").alias("seen"))
         .where(F.col("seen") >= support)
     )
-    words = F.regexp_extract_all(F.lower(F.col(text_col)), F.lit(r"(?U)\w{3,}"), F.lit(0))
-    terms = docs.select(F.explode(words).alias("term")).groupBy("term").agg(F.count("*").alias("n"))
-    total = F.lit(terms.agg(F.sum("n")).first()[0] or 1)
-    whole = near.groupBy("identifier").agg(F.count("*").alias("beside"))
-    known = F.log(total / F.col("beside"))
+    texts = F.lit(max(found.count(), 1))
+    counts = terms.groupBy("term").agg(F.count("*").alias("n"))
+    known = F.log(texts / F.col("holders"))
     left = F.log(F.greatest(F.col("n"), F.col("together")) / F.col("together"))
-    return together.join(terms, "term").join(whole, "identifier").where(1 - left / known >= disclosure).select("identifier", "term")
+    return together.join(counts, "term").where(
+        (known > 0) & (left <= (1 - disclosure) * known) & (F.col("together") * known > F.log(texts))).select("term").distinct()
+
+
+def places(docs: DataFrame, hits: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """``row`` and ``more``, where the text holds the row's ``terms`` outside its identifiers."""
+    def find(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for part in parts:
+            sought = [set(t) for t in part["terms"]]
+            more = [[(w.start(), 4, w.end()) for w in outside(t, identifiers(t)) if w[0].lower() in s] for t, s in zip(part["text"], sought, strict=True)]
+            yield pd.DataFrame({"row": part["row"], "more": more})
+
+    texts = docs.select(row_key(id_col, text_col).alias("row"), F.col(text_col).alias("text"))
+    return texts.join(hits, "row").mapInPandas(find, f"row binary, more {SPANS}").dropDuplicates(["row"])
 
 
 def personal_data(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", reach: int = 40, disclosure: float = 0.95, support: int = 3,
 ) -> DataFrame:
-    """Spans to remove from each text: its identifiers and the terms beside them that reveal them.
+    """Spans to remove from each text: its identifiers, and every term that reveals one of the corpus.
+
+    A revealing term is removed wherever it stands, also from texts without the identifier.
 
     Returns ``row`` (a key of the row's id and text), the id and ``spans``, by start and then
     kind, one row for each input row. Null and empty texts have no spans. Repeated rows get
     the same spans. An identifier that very many texts hold is only counted, never gathered.
     """
     found = written(scanned(docs, id_col, text_col, reach), "personal")
-    near = written(
-        found.where(F.size("near") > 0).dropDuplicates(["row"])
-        .select("row", F.xxhash64(F.transform("near", lambda n: n.term)).alias("surroundings"), F.explode("near").alias("n"))
-        .select("row", "surroundings", "n.*"), "near")
-    pairs = revealing(near, docs, text_col, disclosure, support)
-    span = F.struct("start", F.lit(4).alias("kind"), "end")
-    more = near.join(pairs, ["identifier", "term"]).groupBy("row").agg(F.collect_set(span).alias("more"))
+    terms = all_terms(docs, id_col, text_col)
+    telling = written(revealing(found, terms, disclosure, support), "revealing")
+    hits = written(terms.join(telling, "term").groupBy("row").agg(F.collect_set("term").alias("terms")), "hits")
+    more = places(docs, hits, id_col, text_col)
     spans = F.array_sort(F.concat("known", F.coalesce("more", F.array().cast(SPANS))))
     return found.join(more, "row", "left").select("row", F.col("id").alias(id_col), spans.alias("spans"))
 

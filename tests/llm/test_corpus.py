@@ -169,6 +169,17 @@ def test_identifiers_and_terms_that_reveal_them(spark):
     assert clean[91] == "card [card], not 4111 1111 1111 1112"
 
 
+def test_revealing_terms_go_wherever_they_stand(spark):
+    # Made-up people and addresses for the test.
+    texts = [(i, f"Zebulon {words(30, i)} Zebulon wrote from z.b@mail.example.org {words(30, 50 + i)} ZEBULON") for i in range(20)]
+    texts += [(30, f"{words(9, 30)} zebulon {words(9, 31)}")] + [(100 + i, words(60, 200 + i)) for i in range(180)]
+    docs = table(spark, texts)
+    clean = {r.doc_id: r.text for r in sanitise.redacted(docs, sanitise.personal_data(docs)).collect()}
+    assert not any("zebulon" in text.lower() for text in clean.values())
+    assert clean[0].count("[revealing]") >= 3 and clean[30].count("[revealing]") == 1
+    assert all(clean[i] == text for i, text in texts[21:])
+
+
 def test_long_runs_without_a_match_are_scanned_quickly():
     assert sanitise.identifiers("a" * 300_000 + "9" * 300_000) == []
 
