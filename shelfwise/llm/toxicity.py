@@ -1,13 +1,15 @@
 """Toxicity by a support vector machine over a subsequence string kernel with Nystroem landmarks.
 
 Two words are similar if they share subsequences of three characters; each gap within one
-costs a factor. So ``i.d.i.o.t`` is close to ``idiot``. Landmark words span the space in which
+costs a factor. So ``id.iot`` is close to ``idiot``. Letters that stand alone one after another,
+as in ``i d i o t`` or ``i..d..i..o..t``, are read as a word too. Landmark words span the space in which
 the machine is trained; its weights are then folded into one weight for each subsequence,
 which scores long texts quickly.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -20,8 +22,11 @@ from shelfwise.llm.rows import written
 
 LETTERS = 64
 DECAY = 0.6
-#: Where the second and third character of a subsequence may lie, counted from its first.
-STEPS = [(a, b) for b in range(2, 6) for a in range(1, b)]
+#: How far the third character of a subsequence may lie from its first; beyond, the factor is below 0.004.
+SPAN = 12
+#: Three or more letters with something else than letters between all of them.
+SPELLED = re.compile(r"(?<![^\W\d_])[^\W\d_](?:[\W\d_]++[^\W\d_](?![^\W\d_])){2,}+")
+APART = re.compile(r"[\W\d_]+")
 #: Small letters a-z are 1 to 26 and white space is 0; the others share what is left.
 CODES = np.arange(0x10000) % 37 + 27
 CODES[0x61:0x7B] = np.arange(1, 27)
@@ -34,6 +39,11 @@ def codes(text: str) -> np.ndarray:
     return CODES[np.minimum(points, 0xFFFF)]
 
 
+def with_spelled_words(text: str) -> str:
+    """The text, followed by the words that it spells letter by letter."""
+    return " ".join([text, *(APART.sub("", m[0]) for m in SPELLED.finditer(text))])
+
+
 def subsequences(text: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, float]]:
     """For each gap pattern: where in the text it fits inside one word, what is there, and its factor.
 
@@ -42,14 +52,19 @@ def subsequences(text: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, flo
     ends = np.append(np.flatnonzero(text == 0), len(text))
     room = ends[np.searchsorted(ends, np.arange(len(text)), side="right").clip(max=len(ends) - 1)] - np.arange(len(text))
     room[room + np.arange(len(text)) >= len(text)] = 0
-    for a, b in STEPS:
-        at = np.flatnonzero(room >= b)
-        yield at, (text[at] * LETTERS + text[at + a]) * LETTERS + text[at + b], DECAY ** (b - 2)
+    at = np.arange(len(text))
+    for b in range(2, SPAN + 1):
+        at = at[room[at] >= b]
+        if not len(at):
+            break
+        ends = text[at] * LETTERS**2 + text[at + b]
+        for a in range(1, b):
+            yield at, ends + text[at + a] * LETTERS, DECAY ** (b - 2)
 
 
 def norms(sizes: np.ndarray) -> np.ndarray:
     """The length of a word's feature vector if no subsequence occurs in it twice."""
-    return np.sqrt(sum(np.maximum(sizes + 2 - b, 0) * DECAY ** (2 * (b - 2)) for _, b in STEPS).clip(min=1e-9))
+    return np.sqrt(sum(np.maximum(sizes + 2 - b, 0) * (b - 1) * DECAY ** (2 * (b - 2)) for b in range(2, SPAN + 1)).clip(min=1e-9))
 
 
 def features(words: list[str], among: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
@@ -77,7 +92,7 @@ class Model:
 
     def margin(self, text: str | None) -> float:
         """The largest margin of the text's words; for a text without words, -1."""
-        text = codes(text or "")
+        text = codes(with_spelled_words(text or ""))
         starts = np.flatnonzero((text[:-1] == 0) & (text[1:] != 0))
         if not len(starts):
             return -1.0

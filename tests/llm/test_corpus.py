@@ -244,6 +244,11 @@ def test_toxicity_finds_held_out_and_disguised_insults(spark):
     score = lambda t: model.score(np.array(model.margin(t)))
     assert np.mean([(score(t) >= 0.5) == label for t, label in rows[400:]]) > 0.97
     assert all(score(f"{words(9, 1)} {w} {words(9, 2)}") >= 0.5 for w in ("IDIOT!", "id-iot", "moxron"))
+    spelled = ("i d i o t", "i..d..i..o..t", "M - O - R - O - N", "l***o***s***e***r")
+    assert all(score(f"{words(9, 1)} {w} {words(9, 2)}") >= 0.5 for w in spelled)
+    assert score(f"{words(9, 1)} k a m o {words(9, 2)}") < 0.5
+    gapped = [score(f"{words(9, 1)} {w} {words(9, 2)}") for w in ("idxxiot", "moxxron", "loxxser")]
+    assert min(gapped) >= 0.5, gapped
     assert score("") < 0.5 and score(None) < 0.5
 
 
