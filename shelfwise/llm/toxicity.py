@@ -129,12 +129,12 @@ def support_vectors(x: np.ndarray, toxic: np.ndarray, clean: np.ndarray, cost: f
     return w
 
 
-def logistic(x: np.ndarray, y: np.ndarray, rounds: int = 50) -> tuple[float, float]:
-    """Slope and offset of the probability of ``y`` by ``x``."""
+def logistic(x: np.ndarray, toxic: np.ndarray, n: np.ndarray, rounds: int = 50) -> tuple[float, float]:
+    """Slope and offset of the probability by ``x`` that a text is toxic; each ``x`` counts ``n`` times, ``toxic`` of them as such."""
     a, w = np.column_stack([x, np.ones(len(x))]), np.zeros(2)
     for _ in range(rounds):
         p = 1 / (1 + np.exp(-np.clip(a @ w, -30, 30)))
-        step = np.linalg.solve((a * (p * (1 - p) + 1e-6)[:, None]).T @ a + np.eye(2) * 1e-3, a.T @ (y - p) - w * 1e-3)
+        step = np.linalg.solve((a * (n * (p * (1 - p) + 1e-6))[:, None]).T @ a + np.eye(2) * 1e-3, a.T @ (toxic - n * p) - w * 1e-3)
         w += np.clip(step, -5, 5)
     return float(w[0]), float(w[1])
 
@@ -153,25 +153,26 @@ def train(
 ) -> Model:
     """Learns from labelled sentences or texts (``text``, ``label`` 0 or 1).
 
-    At most ``most_texts`` rows are used, chosen by a hash of the text, and of their words
-    the ``most_words`` that most of them hold. Each word counts as often as texts of either
-    label hold it, so words that toxic texts alone hold stand out. Half the landmarks are
-    those, half are frequent words of the others. Rows without text or label are left out.
+    Of more than ``most_texts`` different texts, about so many are used, chosen by a hash. Each
+    counts as often as it is labelled. Of their words, the ``most_words`` that most of them
+    hold are used. Each word counts as often as texts of either label hold it, so words that
+    toxic texts alone hold stand out. Half the landmarks are those, half are frequent words
+    of the others. Rows without text or label are left out.
     With one label only, every score is that label's share.
     """
     chosen = labelled.where("text is not null and label is not null").select("text", F.col("label").cast("int").alias("label"))
-    share = most_texts / max(chosen.count(), 1)
+    share = most_texts / max(chosen.select(F.xxhash64("text")).distinct().count(), 1)
     if share < 1:
         chosen = chosen.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000))
-    chosen = written(chosen, "labelled")
-    total = chosen.groupBy("label").count().collect()
-    total = {r.label: r["count"] for r in total}
-    if len(total) < 2:
-        return Model(np.zeros(LETTERS**3), 0.0, 0.0, 30.0 if 1 in total else -30.0)
+    chosen = written(chosen.groupBy("text").agg(F.sum("label").alias("toxic"), F.count("*").alias("n")), "labelled")
+    toxic, n = chosen.agg(F.sum("toxic"), F.sum("n")).first()
+    total = {0: (n or 0) - (toxic or 0), 1: toxic or 0}
+    if not total[0] or not total[1]:
+        return Model(np.zeros(LETTERS**3), 0.0, 0.0, 30.0 if total[1] else -30.0)
     words = (
-        chosen.select("label", F.explode(F.array_distinct(F.split(F.lower("text"), r"\s+"))).alias("word"))
+        chosen.select("toxic", "n", F.explode(F.array_distinct(F.split(F.lower("text"), r"\s+"))).alias("word"))
         .where(F.length("word").between(2, 60)).groupBy("word")
-        .agg(F.sum("label").alias("toxic"), F.count("*").alias("n"))
+        .agg(F.sum("toxic").alias("toxic"), F.sum("n").alias("n"))
         .orderBy(F.desc("n"), "word").limit(most_words).toPandas()
     )
     toxic, clean = words["toxic"].to_numpy(float), (words["n"] - words["toxic"]).to_numpy(float)
@@ -187,8 +188,8 @@ def train(
     w = support_vectors(x, toxic * (tells > balance), clean, cost)
     model = Model(np.zeros(LETTERS**3), float(w[-1]))
     model.weights[among] = project @ w[:-1]
-    seen = margins(chosen, model, "label int, margin double").toPandas()
-    model.slope, model.offset = logistic(seen["margin"].to_numpy(), seen["label"].to_numpy(float))
+    seen = margins(chosen, model, "toxic bigint, n bigint, margin double").toPandas()
+    model.slope, model.offset = logistic(seen["margin"].to_numpy(), seen["toxic"].to_numpy(float), seen["n"].to_numpy(float))
     return model
 
 

@@ -252,6 +252,16 @@ def test_toxicity_finds_held_out_and_disguised_insults(spark):
     assert score("") < 0.5 and score(None) < 0.5
 
 
+def test_a_text_labelled_very_often_is_learnt_from_once(spark, monkeypatch):
+    # Made-up sentences for the test.
+    rows = [(f"{words(9, i)} {'idiot' if i % 4 == 0 else 'ka'}", int(i % 4 == 0)) for i in range(80)] + [("ka mo idiot", 1)] * 300
+    scored, margins = [], toxicity.margins
+    monkeypatch.setattr(toxicity, "margins", lambda texts, *more: scored.append(texts.count()) or margins(texts, *more))
+    model = toxicity.train(spark.createDataFrame(rows, "text string, label int"), most_texts=100, landmarks=24)
+    assert scored == [81]
+    assert model.score(np.array(model.margin("mo idiot ti"))) >= 0.5 > model.score(np.array(model.margin("mo ka ti")))
+
+
 def test_stages_run_in_turn(spark, sf_small):
     docs = spark.read.parquet(f"{sf_small}/documents.parquet")
     before = docs.columns
