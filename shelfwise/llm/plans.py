@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.llm import bpe, exact_dedup, line_dedup, near_dedup, packing, sanitise, secret_scan, sharding, toxicity, vector_search
+from shelfwise.llm.rows import written
 from shelfwise.sources.tables import read_table
 
 
@@ -66,8 +67,15 @@ def group_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def pack_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Training sequences of up to 8,192 characters that hold all text of all documents."""
-    return packing.pack(read_table(spark, tables_dir, "documents"))
+    """Training sequences of up to 8,192 characters that hold all text of all documents.
+
+    No sequence holds two near copies. Texts equal apart from case are one text here.
+    """
+    text = F.lower("text")
+    docs = read_table(spark, tables_dir, "documents").withColumn("copy", F.xxhash64(text))
+    groups = near_dedup.near_groups(docs.select("copy", text.alias("text")), id_col="copy", words=4)
+    groups = written(groups.groupBy("copy").agg(F.min("component_id").alias("copies")), "copies")
+    return packing.pack(docs.join(groups, "copy"), group_col="copies")
 
 
 def group_exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from shelfwise.llm import (
-    bpe, components, exact_dedup, line_dedup, near_dedup, packing, sanitise, secret_scan, sharding, toxicity, vector_search)
+    bpe, components, exact_dedup, line_dedup, near_dedup, packing, plans, sanitise, secret_scan, sharding, toxicity, vector_search)
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 
@@ -225,6 +225,14 @@ def test_bins_are_tight_and_free_of_conflicts():
     assert sorted(map(sorted, packing.best_fit([60, 50, 40], "abc", "xyz", 100))) == [[0, 2], [1]]
 
 
+def test_near_copies_are_packed_apart(spark, tmp_dir):
+    texts = [(i, f"{words(60, i // 3)} end{i}") for i in range(30)] + [(40, " "), (41, None)]
+    table(spark, texts).write.parquet(f"{tmp_dir}/documents.parquet")
+    made = [r.doc_ids for r in plans.pack_documents(spark, tmp_dir).collect()]
+    assert sorted(i for ids in made for i in ids) == [*range(30), 40]
+    assert all(len({i // 3 for i in ids}) == len(ids) for ids in made) and max(map(len, made)) > 1
+
+
 def test_exact_groups_when_hashes_collide(spark):
     texts = [(1, "Same"), (2, "sAME"), (3, "other"), (4, "OTHER"), (5, "É"), (6, "é"), (7, None), (8, "")]
     weak = lambda text: F.lit(b"x")
