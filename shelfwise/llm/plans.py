@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.llm import bpe, exact_dedup, line_dedup, near_dedup, packing, sanitise, secret_scan, sharding, toxicity, vector_search
+from shelfwise.llm import (
+    bpe, exact_dedup, line_dedup, mixing, near_dedup, packing, sanitise, secret_scan, sharding, source_audit, toxicity,
+    vector_search)
 from shelfwise.llm.rows import written
 from shelfwise.sources.tables import read_table
 
@@ -102,3 +104,13 @@ def score_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_table(spark, tables_dir, "documents")
     scored = toxicity.toxicity(docs, toxicity_model(spark, tables_dir))
     return scored.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def audit_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the sources of each language are apart, and the terms that set each one apart."""
+    return source_audit.divergences(read_table(spark, tables_dir, "documents"))
+
+
+def mix_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What a training mix half as large again as the corpus takes of each document."""
+    return mixing.mix(read_table(spark, tables_dir, "documents"))
