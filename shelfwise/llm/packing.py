@@ -4,10 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfwise.llm.near_dedup import Signatures, shingles
+
 PACKED = "size int, doc_ids array<bigint>, starts array<int>, texts array<string>"
 
 
@@ -57,6 +60,28 @@ def best_fit(sizes: Iterable[int], sources: Iterable, groups: Iterable, capacity
     return [made[2] for same in bins.at.values() for made in same]
 
 
+def near_copies(texts: list[str], signatures: Signatures, agree: float = 0.6) -> np.ndarray:
+    """A number for each text that it shares with its near copies: texts whose signatures agree enough.
+
+    Each text is compared with the first one of every bucket that it lies in.
+    """
+    sets = [shingles(text) for text in texts]
+    signed = np.stack([signatures.sign(s) for s in sets])
+    group, filled = np.arange(len(texts)), np.array([len(s) > 0 for s in sets])
+    links = []
+    for keys in signatures.keys(signed).T:
+        _, first, bucket = np.unique(keys, return_index=True, return_inverse=True)
+        first = first[bucket]
+        near = np.flatnonzero(filled & (first != group) & ((signed == signed[first]).mean(axis=1) >= agree))
+        links.append(np.stack([near, first[near]]))
+    a, b = np.unique(np.concatenate(links, axis=1), axis=1)
+    while (group[a] != group[b]).any():
+        low = np.minimum(group[a], group[b])
+        np.minimum.at(group, a, low)
+        np.minimum.at(group, b, low)
+    return group
+
+
 def pack(
     docs: DataFrame, capacity: int = 8192, id_col: str = "doc_id", text_col: str = "text",
     source_col: str = "source", group_col: str | None = None, per_task: int = 4096,
@@ -64,7 +89,7 @@ def pack(
     """Packs whole texts into sequences of at most ``capacity`` characters.
 
     No sequence holds two texts of one source, or two of one copy group (``group_col``; by
-    default, texts that are equal apart from case). A text above the capacity is cut into
+    default, near copies, found by their MinHash signatures among the texts packed together). A text above the capacity is cut into
     pieces; each full piece is a sequence of its own and the rest is packed like a text.
 
     Returns one row for each sequence: ``size``, ``doc_ids``, ``starts`` (where each piece
@@ -75,7 +100,7 @@ def pack(
     empty texts take no room and are in no sequence. A null source conflicts with other null
     sources. Repeated rows are copies, so they go to different sequences.
     """
-    group = F.xxhash64(F.lower(F.col(text_col))) if group_col is None else F.col(group_col)
+    group, signatures = F.lit("") if group_col is None else F.col(group_col), Signatures()
     length = F.length(text_col)
     pieces = (
         docs.where(length > 0)
@@ -95,7 +120,8 @@ def pack(
         part = part.sort_values(["id", "start"], kind="stable", ignore_index=True)
         ids, starts, texts = part["id"], part["start"], part["text"]
         sizes = [len(t) for t in texts]
-        made = best_fit(sizes, part["source"], part["copies"], capacity)
+        copies = part["copies"] if group_col is not None else near_copies(texts.tolist(), signatures)
+        made = best_fit(sizes, part["source"], copies, capacity)
         return pd.DataFrame({
             "size": [sum(sizes[i] for i in b) for b in made],
             "doc_ids": [[None if pd.isna(ids[i]) else int(ids[i]) for i in b] for b in made],
