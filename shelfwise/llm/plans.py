@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from shelfwise.llm import (
     bpe, exact_dedup, line_dedup, mixing, near_dedup, packing, sanitise, secret_scan, sharding, source_audit, toxicity,
     vector_search)
-from shelfwise.llm.rows import written
 from shelfwise.sources.tables import read_table
 
 
@@ -69,15 +68,8 @@ def group_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def pack_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Training sequences of up to 8,192 characters that hold all text of all documents.
-
-    No sequence holds two near copies. Texts equal apart from case are one text here.
-    """
-    text = F.lower("text")
-    docs = read_table(spark, tables_dir, "documents").withColumn("copy", F.xxhash64(text))
-    groups = near_dedup.near_groups(docs.select("copy", text.alias("text")), id_col="copy", words=4)
-    groups = written(groups.groupBy("copy").agg(F.min("component_id").alias("copies")), "copies")
-    return packing.pack(docs.join(groups, "copy"), group_col="copies")
+    """Training sequences of up to 8,192 characters that hold all text of all documents."""
+    return packing.pack(read_table(spark, tables_dir, "documents"))
 
 
 def group_exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -93,10 +85,14 @@ def held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
 
 
-def toxicity_model(spark: SparkSession, tables_dir: str) -> toxicity.Model:
-    """Learnt from the labelled documents that aren't held out."""
-    labels = read_table(spark, tables_dir, "labels").where(~held_out()).select("doc_id", F.col("toxic").alias("label"))
-    return toxicity.train(read_table(spark, tables_dir, "documents").select("doc_id", "text").join(labels, "doc_id"))
+def toxicity_model(spark: SparkSession, tables_dir: str, most_labels: int = 20_000) -> toxicity.Model:
+    """Learnt from ``most_labels`` of the labelled documents that aren't held out, chosen by a hash of their ids.
+
+    So few ids can be sent to every task, and no other document is shuffled.
+    """
+    labels = read_table(spark, tables_dir, "labels").where(~held_out() & F.col("toxic").isNotNull()).select("doc_id", F.col("toxic").alias("label"))
+    chosen = labels.orderBy(F.xxhash64("doc_id"), "doc_id", "label").limit(most_labels)
+    return toxicity.train(read_table(spark, tables_dir, "documents").select("doc_id", "text").join(F.broadcast(chosen), "doc_id"))
 
 
 def score_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
