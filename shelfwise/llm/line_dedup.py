@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfwise.llm.rows import row_key, written
+from shelfwise.llm.rows import row_key, settled, written
 
 
 def word_count(line: Column) -> Column:
@@ -82,10 +82,10 @@ def repeated_runs(docs: DataFrame, id_col: str, text_col: str, run_words: int, g
     ahead = same_ahead(F.slice("codes", F.col("at"), F.size("codes")), F.slice("theirs", F.col("from"), F.size("theirs")))
     behind = same_ahead(F.reverse(F.slice("codes", F.lit(1), F.col("at") - 1)), F.reverse(F.slice("theirs", F.lit(1), F.col("from") - 1)))
     number = lambda at: F.get("numbers", at - 1)
-    runs = written(
+    runs = (
         matches.join(sources, "source").join(arrays, "doc").where(ahead > 0)
         .select("doc", F.struct(number(F.col("at") - behind).alias("start"), number(F.col("at") + ahead - 1).alias("end")).alias("run"))
-        .distinct(), "runs")
+        .distinct())
     return runs.groupBy("doc").agg(F.collect_list("run").alias("runs"))
 
 
@@ -105,12 +105,13 @@ def without_repeated_lines(
     that very many texts share is joined with its first place only; that place holds all of a
     run that was hashed as a whole.
     """
-    runs = repeated_runs(docs, id_col, text_col, run_words, gram_words)
+    runs = settled(docs.sparkSession, lambda: repeated_runs(docs, id_col, text_col, run_words, gram_words), "runs")
     held = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), row_key(id_col, text_col).alias("doc"))
     in_run = lambda i: F.exists("runs", lambda run: (run.start <= i) & (i <= run.end))
     lines = F.split(F.col(f"row.{text_col}"), "\n")
     left = F.when(F.col("runs").isNotNull(), F.filter(lines, lambda line, i: ~in_run(i)))
-    changed = held.join(runs, "doc", "left").select(
+    # Texts are shuffled at every size, since the runs are too many to broadcast in a large corpus.
+    changed = held.join(runs.hint("merge"), "doc", "left").select(
         "row", F.when(F.col("runs").isNotNull(), F.size(lines)).alias("before"), left.alias("left"))
     text = F.when(F.col("left").isNull(), F.col(f"row.{text_col}")).otherwise(F.array_join("left", "\n"))
     return changed.select(

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.llm.components import components
-from shelfwise.llm.rows import written
+from shelfwise.llm.rows import settled, written
 
 ODD = np.uint64(0x9E3779B97F4A7C15)
 
@@ -222,17 +222,19 @@ def near_groups(
     shared = keys.groupBy("key").agg(F.min("node").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
     shared = written(keys.join(shared, "key"), "buckets")
     most = signatures.chunks * signatures.width * 3 // 5
-    found = written(alike(
+    spark = docs.sparkSession
+    found = settled(spark, lambda: alike(
         shared.where("node != first").select(F.col("first").alias("a"), F.col("node").alias("b")).distinct(),
         nodes, texts, words, percent, most), "edges")
-    group = written(components(found), "components")
+    group = settled(spark, lambda: components(found), "components")
     whole = shared.select(F.col("first").alias("cell"), "node").distinct()
     cells = written(
         whole.join(group, "node", "left")
         .join(group.select(F.col("node").alias("cell"), F.col("component").alias("main")), "cell", "left")
         .select("cell", "node", F.coalesce("component", "node").alias("group"), F.coalesce("main", "cell").alias("main")), "cells")
-    more = written(links_outside(cells, nodes, texts, words, percent, most), "edges")
-    group = written(components(group.toDF("a", "b").union(more)), "components")
+    more = settled(spark, lambda: links_outside(cells, nodes, texts, words, percent, most), "edges")
+    first_groups = group.toDF("a", "b")
+    group = settled(spark, lambda: components(first_groups.union(more)), "components")
     return (
         rows.join(nodes.select("content", "node"), "content", "left")
         .join(group, "node", "left")

@@ -2,10 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable
+from contextvars import ContextVar
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.session import scratch_path
+from shelfwise.session import delete_folder, scratch_path
+
+
+#: The scratch tables of every :func:`settled` step under way, innermost last.
+STEPS: ContextVar[tuple[list[str], ...]] = ContextVar("steps", default=())
 
 
 def written(df: DataFrame, name: str) -> DataFrame:
@@ -15,9 +22,25 @@ def written(df: DataFrame, name: str) -> DataFrame:
     """
     path = scratch_path(df.sparkSession, name)
     df.write.parquet(path)
+    if steps := STEPS.get():
+        steps[-1].append(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def settled(spark: SparkSession, make: Callable[[], DataFrame], name: str) -> DataFrame:
+    """Writes what ``make`` returns, then deletes the scratch tables that it wrote on the way."""
+    outer, made = STEPS.get(), []
+    STEPS.set((*outer, made))
+    try:
+        df = make()
+    finally:
+        STEPS.set(outer)
+    result = written(df, name)
+    for path in made:
+        delete_folder(spark, path)
+    return result
+
+
 def row_key(id_col: str, text_col: str) -> Column:
     """128 bits that only rows with the same id and text share; nulls differ from empty texts."""
     part = lambda c: F.coalesce(F.concat(F.lit("="), F.col(c).cast("string")), F.lit("-"))
