@@ -13,13 +13,13 @@ import inspect
 
 from pyspark.sql import DataFrame
 
-from shelfwise.plans import files, ratings, reviews
+from shelfwise.plans import evaluation, files, ratings, reviews
 
 
 def jobs() -> dict:
     """Every public job ``name(spark, tables_dir) -> DataFrame`` of the plans modules."""
     found = {}
-    for module in (ratings, reviews, files):
+    for module in (ratings, reviews, files, evaluation):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if fn.__module__ != module.__name__ or name.startswith(("_", "run_")):
                 continue

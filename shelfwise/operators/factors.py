@@ -22,8 +22,12 @@ FORMULA_LAST_SCALE = 524288
 
 
 def train_als(encoded: DataFrame, rank: int = 10, max_iter: int = 10, reg: float = 0.1,
-              seed: int = 42, blocks: int = 10) -> DataFrame:
-    """Explicit-feedback ALS on every rating row; the factor table of the fitted model.
+              seed: int = 42, blocks: int = 10, interest: bool = False) -> DataFrame:
+    """ALS on every rating row; the factor table of the fitted model.
+
+    With ``interest`` the model learns which books users take up, not how they rate them: a
+    rated pair has preference 1, with confidence 1 + ``rating``, and any other pair 0, with
+    confidence 1. Give each pair one row then, with its ratings summed.
 
     Regularisation is scaled by each user's and book's rating count (Spark's ALS).
     ``blocks`` is how many blocks the users, and the books, are cut into. Each task keeps a
@@ -31,7 +35,7 @@ def train_als(encoded: DataFrame, rank: int = 10, max_iter: int = 10, reg: float
     the shuffle partitions. Pinning it and ``seed`` makes a fit repeat exactly.
     """
     als = ALS(
-        rank=rank, maxIter=max_iter, regParam=reg, implicitPrefs=False, nonnegative=False,
+        rank=rank, maxIter=max_iter, regParam=reg, implicitPrefs=interest, alpha=1.0, nonnegative=False,
         userCol="user_id", itemCol="book_idx", ratingCol="rating", seed=seed,
         numUserBlocks=blocks, numItemBlocks=blocks, coldStartStrategy="drop",
     )

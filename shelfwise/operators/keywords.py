@@ -9,9 +9,9 @@ window whose group limit Spark applies before the shuffle.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.functions.text import sorted_run_starts, term_counts, tokens
@@ -22,28 +22,37 @@ TOP_K = 10
 VOCABULARY_SIZE = 1000
 
 
+def as_given(column: Column) -> Column:
+    """For a column that already holds arrays of tokens."""
+    return column
+
+
 def idf_value(n_docs: int, df_col) -> F.Column:
     """Smoothed inverse document frequency: ln((N + 1) / (df + 1)) + 1."""
     return F.log((F.lit(n_docs) + 1) / (df_col + 1)) + 1
 
 
-def fit_idf(docs: DataFrame, text: str) -> tuple[DataFrame, int]:
-    """(``term, df, idf`` for every term in the documents, number of documents N)."""
+def fit_idf(docs: DataFrame, text: str, split: Callable[[Column], Column] = tokens) -> tuple[DataFrame, int]:
+    """(``term, df, idf`` for every term in the documents, number of documents N).
+
+    ``split`` gives the array of tokens of column ``text``.
+    """
     n_docs = docs.count()
     df = (
         spread_input(docs.select(text))
-        .select(F.explode(F.array_distinct(tokens(F.col(text)))).alias("term"))
+        .select(F.explode(F.array_distinct(split(F.col(text)))).alias("term"))
         .groupBy("term")
         .agg(F.count(F.lit(1)).alias("df"))
     )
     return df.select("term", "df", idf_value(n_docs, F.col("df")).alias("idf")), n_docs
 
 
-def term_frequencies(docs: DataFrame, keys: Sequence[str], text: str, carry: Sequence[str] = ()) -> DataFrame:
+def term_frequencies(docs: DataFrame, keys: Sequence[str], text: str, carry: Sequence[str] = (),
+                     split: Callable[[Column], Column] = tokens) -> DataFrame:
     """``keys..., carry..., term, tf``: one row per document and distinct term."""
     cols = [*keys, *carry]
     spread = spread_input(docs.select(*cols, text), keys)
-    toks = spread.select(*cols, F.sort_array(tokens(F.col(text))).alias("_toks"))
+    toks = spread.select(*cols, F.sort_array(split(F.col(text))).alias("_toks"))
     starts = toks.withColumn("_starts", sorted_run_starts(F.col("_toks")))
     return starts.select(*cols, F.explode(term_counts(F.col("_toks"), F.col("_starts"))).alias("_tc")).select(
         *cols, "_tc.term", "_tc.tf"
@@ -51,14 +60,15 @@ def term_frequencies(docs: DataFrame, keys: Sequence[str], text: str, carry: Seq
 
 
 def extract_keywords(docs: DataFrame, idf: DataFrame, n_docs: int, keys: Sequence[str], text: str,
-                     top_k: int = TOP_K, carry: Sequence[str] = ()) -> DataFrame:
+                     top_k: int = TOP_K, carry: Sequence[str] = (),
+                     split: Callable[[Column], Column] = tokens) -> DataFrame:
     """``keys..., rank, term, weight, carry...``: the ``top_k`` terms of largest tf x idf.
 
     Weights are compared rounded to 9 decimals, ties broken by the term in binary
     order. A term missing from ``idf`` scores with df = 0. Documents without tokens
     give no rows.
     """
-    tf = term_frequencies(docs, keys, text, carry)
+    tf = term_frequencies(docs, keys, text, carry, split)
     unseen = math.log(n_docs + 1) + 1
     weighted = tf.join(idf.select("term", "idf"), "term", "left").withColumn(
         "weight", F.col("tf") * F.coalesce(F.col("idf"), F.lit(unseen))

@@ -6,11 +6,12 @@ in: its keywords use the stored IDF (unseen terms score with df = 0).
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
+from shelfwise.functions.text import tokens
 from shelfwise.operators import keywords as kw
 from shelfwise.operators import naive_bayes as nb
 from shelfwise.session import path_exists
@@ -27,9 +28,11 @@ class TextModel:
     prior1: float
     top_k: int = kw.TOP_K
     n_terms: int = 0
+    #: How a text column is split into tokens. It is not saved with the model.
+    split: Callable[[Column], Column] = tokens
 
     def keywords(self, docs: DataFrame, keys: Sequence[str], text: str, carry: Sequence[str] = ()) -> DataFrame:
-        return kw.extract_keywords(docs, self.idf, self.n_docs, keys, text, self.top_k, carry)
+        return kw.extract_keywords(docs, self.idf, self.n_docs, keys, text, self.top_k, carry, self.split)
 
     def classify(self, docs: DataFrame, keys: Sequence[str], text: str, carry: Sequence[str] = ()) -> DataFrame:
         """``keys..., carry..., score0, score1, class`` for every document."""
@@ -65,7 +68,7 @@ class TextModel:
 
 def fit_text_model(corpus: DataFrame, training: DataFrame, keys: Sequence[str], text: str,
                    vocabulary: DataFrame | None = None, top_k: int = kw.TOP_K,
-                   vocabulary_size: int = kw.VOCABULARY_SIZE) -> TextModel:
+                   vocabulary_size: int = kw.VOCABULARY_SIZE, split: Callable[[Column], Column] = tokens) -> TextModel:
     """Fit IDF on ``corpus`` and Naive Bayes on ``training`` (which has a ``label``).
 
     Without a ``vocabulary`` the ``vocabulary_size`` most frequent training keywords
@@ -73,12 +76,12 @@ def fit_text_model(corpus: DataFrame, training: DataFrame, keys: Sequence[str],
     are reused, and the IDF would otherwise be refitted from the whole corpus.
     """
     prior1 = nb.class_prior(training.select("label"))
-    idf, n_docs = kw.fit_idf(corpus, text)
+    idf, n_docs = kw.fit_idf(corpus, text, split)
     idf = idf.checkpoint(eager=True)
-    train_kw = kw.extract_keywords(training, idf, n_docs, keys, text, top_k, carry=["label"])
+    train_kw = kw.extract_keywords(training, idf, n_docs, keys, text, top_k, carry=["label"], split=split)
     if vocabulary is None:
         vocabulary = kw.top_vocabulary(kw.keyword_frequencies(train_kw), vocabulary_size)
     vocabulary = vocabulary.checkpoint(eager=True)
     n_terms = vocabulary.count()
     likelihoods = nb.train(train_kw, vocabulary, prior1, broadcast=n_terms <= nb.BROADCAST_TERMS)
-    return TextModel(idf, n_docs, vocabulary, likelihoods.checkpoint(eager=True), prior1, top_k, n_terms)
+    return TextModel(idf, n_docs, vocabulary, likelihoods.checkpoint(eager=True), prior1, top_k, n_terms, split)

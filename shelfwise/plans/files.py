@@ -3,7 +3,7 @@ file-driven rating jobs that rate unrated comment lines."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +13,7 @@ from shelfwise.operators.text_model import TextModel, fit_text_model
 from shelfwise.plans.reviews import edited_vocabulary
 from shelfwise.session import scratch_path
 from shelfwise.sources import landing
-from shelfwise.sources.sinks import append_rating_lines
+from shelfwise.sources.sinks import publish_ratings
 from shelfwise.sources.tables import read_table
 
 LINE_KEYS = ["file_name", "line_no"]
@@ -116,14 +116,31 @@ def comment_file_model(spark: SparkSession, tables_dir: str) -> tuple[TextModel,
     return model, unrated
 
 
+def _published(spark: SparkSession, tables_dir: str, rate: Callable[[SparkSession, str], DataFrame],
+               derived_dir: str, quarantine_dir: str) -> tuple[DataFrame, int]:
+    """Quarantine malformed comment lines, append the ratings of the rest; returns them and their number."""
+    _quarantine_comments(spark, tables_dir, quarantine_dir)
+    return publish_ratings(rate(spark, tables_dir), derived_dir)
+
+
 def rate_comment_files_by_naive_bayes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every parsed unrated comment line rated 5 or 1; rating lines and a quarantine are written too."""
+    return _published(spark, tables_dir, bayes_ratings, scratch_path(spark, "rating-lines"), scratch_path(spark, "quarantine"))[0]
+
+
+def rate_comment_files_by_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every parsed unrated comment line with a positivity score and 1-5 stars, written like the above."""
+    return _published(spark, tables_dir, sentiment_ratings, scratch_path(spark, "rating-lines"), scratch_path(spark, "quarantine"))[0]
+
+
+def bayes_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every parsed unrated comment line rated 5 (positive) or 1."""
     model, unrated = comment_file_model(spark, tables_dir)
     cls = model.classify(unrated, LINE_KEYS, "comment", carry=["user_no", "book_id"])
     return cls.select(*LINE_KEYS, "user_no", "book_id", nb.class_to_rating(F.col("class")).alias("rating"))
 
 
-def rate_comment_files_by_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
+def sentiment_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every parsed unrated comment line with a positivity score and 1-5 stars."""
     model, unrated = comment_file_model(spark, tables_dir)
     cls = model.classify(unrated, LINE_KEYS, "comment", carry=["user_no", "book_id"])
@@ -165,20 +182,13 @@ def _quarantine_comments(spark: SparkSession, tables_dir: str, quarantine_dir: s
 def run_rate_comment_files_by_naive_bayes(spark: SparkSession, tables_dir: str, derived_dir: str,
                                           quarantine_dir: str) -> None:
     """Quarantine malformed comment lines, rate the rest and append rating lines."""
-    _quarantine_comments(spark, tables_dir, quarantine_dir)
-    append_rating_lines(rate_comment_files_by_naive_bayes(spark, tables_dir), derived_dir)
+    _published(spark, tables_dir, bayes_ratings, derived_dir, quarantine_dir)
 
 
 def run_rate_comment_files_by_sentiment(spark: SparkSession, tables_dir: str, derived_dir: str,
                                         quarantine_dir: str) -> int:
     """Quarantine malformed lines, append sentiment rating lines; returns the converted count."""
-    from pyspark.sql import Observation
-
-    _quarantine_comments(spark, tables_dir, quarantine_dir)
-    rated = rate_comment_files_by_sentiment(spark, tables_dir).where(F.col("rating").isNotNull())
-    seen = Observation("converted")
-    append_rating_lines(rated.observe(seen, F.count(F.lit(1)).alias("n")), derived_dir)
-    return int(seen.get["n"])
+    return _published(spark, tables_dir, sentiment_ratings, derived_dir, quarantine_dir)[1]
 
 
 def _comment_file_sql() -> str:

@@ -3,6 +3,8 @@ factor models and their training error."""
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +12,8 @@ from shelfwise.operators import factors, indexing, latest, validation
 from shelfwise.session import scratch_path
 from shelfwise.sources.tables import read_table
 
+LOG = logging.getLogger(__name__)
+
 #: When the model that the update jobs start from was saved.
 SAVED_AT = "2024-01-01 00:00:00+00:00"
 
@@ -258,6 +262,17 @@ def top_books(spark: SparkSession, tables_dir: str) -> DataFrame:
     return retrieval.decode_top_books(retrieval.top_books(model, retrieval.TOP_N), users, books)
 
 
+def similar_books(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 books most like each indexed book by the formula model's vectors."""
+    from shelfwise.operators import retrieval
+
+    books = build_book_index(spark, tables_dir)
+    no_users = books.select(F.col("book_idx").alias("user_id")).limit(0)
+    near = retrieval.similar_books(factors.fixed_factor_model(no_users, books).checkpoint())
+    named = books.select(F.col("book_idx").alias("similar_idx"), F.col("book_id").alias("similar_book_id"))
+    return near.join(books, "book_idx").join(named, "similar_idx").select("book_id", "rank", "similar_book_id", "similarity")
+
+
 def rank_books_for_users(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Top-300 books of every user under ALS fitted on the valid ratings."""
     from shelfwise.operators import retrieval
@@ -405,7 +420,8 @@ def run_refresh_users(ratings: DataFrame, recent: DataFrame, model_dir: str, out
 def run_evaluate_model(spark: SparkSession, tables_dir: str, model_dir: str, out_dir: str,
                        repeated_pairs: bool = False) -> tuple[int, float | None]:
     """Predict every rated pair with a saved model, write the predictions and the
-    actual-vs-predicted rows (replacing earlier outputs) and return ``(n, mse)``.
+    actual-vs-predicted rows (replacing earlier outputs), report the error as ``error`` and
+    return it as ``(n, mse)``.
 
     Ratings are encoded with the model's own indexes, so users or books unknown to the
     model drop out. ``repeated_pairs`` weighs a pair rated k times k squared times.
@@ -417,5 +433,7 @@ def run_evaluate_model(spark: SparkSession, tables_dir: str, model_dir: str, out
     predicted.join(users, "user_id").join(books, "book_idx").write.mode("overwrite").parquet(f"{out_dir}/actual_predicted")
     joined = spark.read.parquet(f"{out_dir}/actual_predicted")
     error = factors.mse_with_repeated_pairs(joined) if repeated_pairs else factors.training_mse(joined)
-    n, mse = error.first()
+    error.write.mode("overwrite").parquet(f"{out_dir}/error")
+    n, mse = spark.read.parquet(f"{out_dir}/error").first()
+    LOG.info("mean squared error %s over %d ratings of model %s", mse, n, model_dir)
     return int(n), mse

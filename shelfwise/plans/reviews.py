@@ -6,13 +6,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.operators import factors, indexing
+from shelfwise.functions.text import tokens
+from shelfwise.operators import chinese_words, factors, indexing
 from shelfwise.operators import keywords as kw
 from shelfwise.operators import naive_bayes as nb
 from shelfwise.operators.text_model import TextModel, fit_text_model
 from shelfwise.plans.ratings import valid_ratings
 from shelfwise.session import scratch_path
-from shelfwise.sources.sinks import append_rating_lines
+from shelfwise.sources.sinks import publish_ratings
 from shelfwise.sources.tables import read_table
 from shelfwise.sources.vocabulary import read_list_lines, vocabulary_from_lines
 
@@ -180,6 +181,24 @@ SELECT r.user_no || ',' || r.book_id || ',' || CASE WHEN score1 > score0 THEN 5
 FROM cls JOIN reviews r ON r.review_id = cls.k WHERE r.user_no IS NOT NULL AND r.book_id IS NOT NULL"""
 
 
+# Strings of 1 to 5 Han characters by the number of reviews that hold them, and the words among them.
+CHINESE_WORDS_SQL = r"""
+WITH grams AS (
+  SELECT DISTINCT review_id, unnest(flatten(list_transform(regexp_extract_all(body, '\p{Han}+'), lambda r:
+    flatten(list_transform(range(1, 6), lambda n: list_transform(range(1, length(r) - n + 2), lambda i: substr(r, i, n))))))) AS x
+  FROM reviews
+),
+counts AS (SELECT x, count(*) AS n FROM grams GROUP BY x),
+words AS (SELECT x AS word, n FROM counts WHERE n >= 5 AND length(x) BETWEEN 2 AND 4)
+SELECT word, n AS n_reviews FROM words w
+WHERE NOT EXISTS (SELECT 1 FROM counts c WHERE c.x[2:] = w.word AND 2 * c.n > w.n)
+  AND NOT EXISTS (SELECT 1 FROM counts c WHERE c.x[:-2] = w.word AND 2 * c.n > w.n)
+  AND NOT EXISTS (
+    SELECT 1 FROM range(1, 4) r(i) JOIN counts a ON a.x = w.word[:i] JOIN counts b ON b.x = w.word[i + 1:]
+    WHERE i < length(w.word) AND w.n * (SELECT count(*) FROM reviews) < 2 * a.n * b.n)
+"""
+
+
 # --- Jobs ---------------------------------------------------------------------------
 def _reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "reviews")
@@ -219,6 +238,27 @@ def extract_keywords(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _keywords(reviews, reviews)
 
 
+def learn_chinese_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The Chinese words of the reviews, learnt from all of them, with how many reviews hold each."""
+    return chinese_words.learn_words(_reviews(spark, tables_dir), TEXT).withColumnRenamed("n_docs", "n_reviews")
+
+
+def tokenised_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All reviews with the ``tokens`` of their bodies, Chinese text split into whole learnt words."""
+    reviews = _reviews(spark, tables_dir)
+    words = chinese_words.learn_words(reviews, TEXT)
+    path = scratch_path(spark, "tokenised-reviews")
+    chinese_words.with_word_tokens(reviews, KEYS, TEXT, words).drop(TEXT).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def extract_word_keywords(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten keywords of largest TF-IDF weight of every review, with whole Chinese words."""
+    reviews = tokenised_reviews(spark, tables_dir)
+    idf, n_docs = kw.fit_idf(reviews, "tokens", split=kw.as_given)
+    return kw.extract_keywords(reviews, idf, n_docs, KEYS, "tokens", split=kw.as_given)
+
+
 def _rated_keywords(spark: SparkSession, tables_dir: str) -> DataFrame:
     reviews = _reviews(spark, tables_dir)
     return _keywords(reviews, _rated(reviews))
@@ -319,22 +359,30 @@ def score_to_rating(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def rate_reviews_by_naive_bayes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Derived ratings: 5 or 1 stars for every unrated review."""
-    model = review_text_model(spark, tables_dir)
+def bayes_ratings(spark: SparkSession, tables_dir: str, vocabulary: str = "edited") -> DataFrame:
+    """5 or 1 stars for every unrated review, by its class."""
+    model = review_text_model(spark, tables_dir, vocabulary)
     cls = model.classify(_unrated(_reviews(spark, tables_dir)), KEYS, TEXT, carry=["user_no", "book_id"])
     return cls.select("review_id", "user_no", "book_id", nb.class_to_rating(F.col("class")).alias("rating"))
 
 
+def rate_reviews_by_naive_bayes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Derived ratings, 5 or 1 stars for every unrated review, whose rating lines are appended too."""
+    return run_rate_reviews_by_naive_bayes(spark, tables_dir, scratch_path(spark, "rating-lines"))
+
+
 def rate_reviews_with_frequency_vocabulary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Derived ratings when no edited list exists: the 1000 most frequent keywords."""
-    model = review_text_model(spark, tables_dir, vocabulary="frequency")
-    cls = model.classify(_unrated(_reviews(spark, tables_dir)), KEYS, TEXT, carry=["user_no", "book_id"])
-    return cls.select("review_id", "user_no", "book_id", nb.class_to_rating(F.col("class")).alias("rating"))
+    """The same when no edited list exists: the 1000 most frequent keywords."""
+    return run_rate_reviews_with_frequency_vocabulary(spark, tables_dir, scratch_path(spark, "rating-lines"))
 
 
 def rate_reviews_by_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Derived 1-5 star ratings from positivity; NULL rating for an invalid score."""
+    """Derived 1-5 star ratings from positivity, whose lines are appended and their number reported."""
+    return publish_ratings(sentiment_ratings(spark, tables_dir), scratch_path(spark, "rating-lines"))[0]
+
+
+def sentiment_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """1-5 stars for every unrated review from its positivity; NULL for an invalid score."""
     model = review_text_model(spark, tables_dir)
     cls = model.classify(_unrated(_reviews(spark, tables_dir)), KEYS, TEXT, carry=["user_no", "book_id"])
     scored = cls.withColumn("score", nb.sentiment(F.col("score0"), F.col("score1")))
@@ -363,6 +411,48 @@ def naive_bayes_holdout_accuracy(spark: SparkSession, tables_dir: str) -> DataFr
     )
 
 
+def run_choose_rating_method(spark: SparkSession, tables_dir: str, derived_dir: str) -> DataFrame:
+    """Measure six ways of rating reviews against readers' own stars, and rate the unrated ones by the best.
+
+    Three vocabularies (the edited list, the most frequent keywords, and those with whole
+    Chinese words) meet two methods (1 or 5 stars by class, 1 to 5 by positivity). Each is
+    trained on four fifths of the reviews with stars and tested on the rest. The best way is
+    trained again on all of them; its rating lines are appended to ``derived_dir``. Returns
+    ``vocabulary, method, n_test, n_equal, mse, chosen``.
+    """
+    plain, whole = _reviews(spark, tables_dir), tokenised_reviews(spark, tables_dir)
+    ways = {
+        "edited": (plain, TEXT, tokens, edited_vocabulary(spark, tables_dir)),
+        "frequent": (plain, TEXT, tokens, None), "words": (whole, "tokens", kw.as_given, None)}
+    methods = {
+        "class": nb.class_to_rating(F.col("class")), "score": nb.score_to_rating(nb.sentiment(F.col("score0"), F.col("score1")))}
+
+    def fitted(name: str, training) -> TextModel:
+        reviews, text, split, vocabulary = ways[name]
+        return fit_text_model(reviews, _labelled(reviews).where(training), KEYS, text, vocabulary=vocabulary, split=split)
+
+    held_out, found = F.col("review_id") % 5 == 0, []
+    for name, (reviews, text, _, _) in ways.items():
+        test = reviews.where(held_out & F.col("stars").between(1, 5))
+        rated = fitted(name, ~held_out).classify(test, KEYS, text, carry=["stars"])
+        sums = [f(rating) for rating in methods.values() for f in (
+            lambda r: F.count(F.when(r == F.col("stars"), 1)), lambda r: F.avg(F.pow(r - F.col("stars"), 2)))]
+        n, *measured = rated.agg(F.count(F.lit(1)), *sums).first()
+        found += [(name, method, n, measured[2 * i], measured[2 * i + 1]) for i, method in enumerate(methods)]
+    best = min(found, key=lambda row: (row[4] or 0.0, row[:2]))
+    reviews, text, _, _ = ways[best[0]]
+    rated = fitted(best[0], F.lit(True)).classify(_unrated(reviews), KEYS, text, carry=["user_no", "book_id"])
+    publish_ratings(rated.select("user_no", "book_id", methods[best[1]].alias("rating")), derived_dir)
+    return spark.createDataFrame(
+        [(*row, row is best and row[2] > 0) for row in found],
+        "vocabulary string, method string, n_test bigint, n_equal bigint, mse double, chosen boolean")
+
+
+def choose_rating_method(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How close six ways of rating reviews come to readers' stars; the best one rates the unrated reviews."""
+    return run_choose_rating_method(spark, tables_dir, scratch_path(spark, "rating-lines"))
+
+
 def save_and_load_text_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Save the text model as one directory, load it in a new session, return its likelihoods."""
     path = scratch_path(spark, "text-model")
@@ -382,9 +472,16 @@ def merge_derived(valid: DataFrame, derived: DataFrame) -> DataFrame:
     return real.unionByName(kept)
 
 
+def merged_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every valid rating plus review-derived ratings of unrated pairs."""
+    return merge_derived(valid_ratings(spark, tables_dir), bayes_ratings(spark, tables_dir))
+
+
 def merge_derived_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Training ratings: every valid rating plus review-derived ratings of unrated pairs."""
-    return merge_derived(valid_ratings(spark, tables_dir), rate_reviews_by_naive_bayes(spark, tables_dir))
+    """The training ratings table, to which real and review-derived ratings are appended."""
+    training = scratch_path(spark, "training-ratings")
+    run_merge_derived_ratings(spark, tables_dir, training)
+    return spark.read.parquet(training)
 
 
 def train_on_merged(merged: DataFrame):
@@ -412,19 +509,12 @@ def write_rating_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- Jobs that write their outputs ---------------------------------------------------
 def run_rate_reviews_by_naive_bayes(spark: SparkSession, tables_dir: str, derived_dir: str) -> DataFrame:
     """Rate unrated reviews and append them as rating lines to ``derived_dir``."""
-    derived = rate_reviews_by_naive_bayes(spark, tables_dir)
-    append_rating_lines(derived, derived_dir)
-    return derived
+    return publish_ratings(bayes_ratings(spark, tables_dir), derived_dir)[0]
 
 
 def run_rate_reviews_by_sentiment(spark: SparkSession, tables_dir: str, derived_dir: str) -> int:
     """Append sentiment-derived rating lines; returns the number of converted reviews."""
-    from pyspark.sql import Observation
-
-    rated = rate_reviews_by_sentiment(spark, tables_dir).where(F.col("rating").isNotNull())
-    seen = Observation("converted")
-    append_rating_lines(rated.observe(seen, F.count(F.lit(1)).alias("n")), derived_dir)
-    return int(seen.get["n"])
+    return publish_ratings(sentiment_ratings(spark, tables_dir), derived_dir)[1]
 
 
 def run_train_on_merged_ratings(spark: SparkSession, tables_dir: str, training_dir: str, model_dir: str) -> None:
@@ -434,7 +524,7 @@ def run_train_on_merged_ratings(spark: SparkSession, tables_dir: str, training_d
     """
     from shelfwise.plans.ratings import save_factor_model
 
-    merge_derived_ratings(spark, tables_dir).write.mode("errorifexists").parquet(training_dir)
+    merged_ratings(spark, tables_dir).write.mode("errorifexists").parquet(training_dir)
     save_factor_model(*train_on_merged(spark.read.parquet(training_dir)), model_dir)
 
 
@@ -456,14 +546,12 @@ def run_export_keyword_frequencies(spark: SparkSession, tables_dir: str, list_di
 
 def run_rate_reviews_with_frequency_vocabulary(spark: SparkSession, tables_dir: str, derived_dir: str) -> DataFrame:
     """Rate unrated reviews with the frequency vocabulary; append rating lines."""
-    derived = rate_reviews_with_frequency_vocabulary(spark, tables_dir)
-    append_rating_lines(derived, derived_dir)
-    return derived
+    return publish_ratings(bayes_ratings(spark, tables_dir, vocabulary="frequency"), derived_dir)[0]
 
 
 def run_merge_derived_ratings(spark: SparkSession, tables_dir: str, training_dir: str) -> None:
     """Append the merged real and derived ratings to the training ratings table."""
-    merge_derived_ratings(spark, tables_dir).write.mode("append").parquet(training_dir)
+    merged_ratings(spark, tables_dir).write.mode("append").parquet(training_dir)
 
 
 def titled_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -475,7 +563,7 @@ def titled_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     from shelfwise.operators import latest, retrieval
 
-    model, users, books = train_on_merged(merge_derived_ratings(spark, tables_dir))
+    model, users, books = train_on_merged(merged_ratings(spark, tables_dir))
     top = retrieval.decode_top_books(retrieval.top_books(model.checkpoint(eager=True)), users, books)
     catalog = latest.current_catalog(read_table(spark, tables_dir, "books")).select("book_id", "title", "author")
     return top.join(catalog, "book_id", "left").select("user_no", "rank", "book_id", "title", "author", "score")

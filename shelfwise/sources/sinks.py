@@ -2,9 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import logging
+
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from shelfwise.session import scratch_path
+
+LOG = logging.getLogger(__name__)
+
 
 def rating_line_rows(ratings: DataFrame) -> DataFrame:
     """``line`` = ``user,book,rating`` for rows with a user key and a book."""
@@ -18,6 +24,23 @@ def append_rating_lines(ratings: DataFrame, path: str) -> None:
     rating_line_rows(ratings).write.mode("append").text(path)
 
 
+def publish_ratings(ratings: DataFrame, lines_dir: str) -> tuple[DataFrame, int]:
+    """Append derived ratings to ``lines_dir`` and report how many were converted.
+
+    The ratings are written as a table first, so they are derived once only. Returns that table
+    and the number of lines; ratings without stars, user or book make no line.
+    """
+    table = scratch_path(ratings.sparkSession, "derived-ratings")
+    ratings.write.parquet(table)
+    ratings = ratings.sparkSession.read.schema(ratings.schema).parquet(table)
+    seen = Observation("converted")
+    lines = rating_line_rows(ratings.where(F.col("rating").isNotNull()))
+    lines.observe(seen, F.count(F.lit(1)).alias("n")).write.mode("append").text(lines_dir)
+    n = int(seen.get["n"])
+    LOG.info("%d ratings appended to %s", n, lines_dir)
+    return ratings, n
+
+
 def write_keyword_list(freqs: DataFrame, path: str) -> None:
     """Replace the keyword list at ``path``: one line per term, in list order.
 

@@ -1,43 +1,56 @@
 """Plan invariants: core jobs stay inside the JVM and read only the columns they need."""
 
 import pytest
-
-from shelfwise.plans import files, ratings, reviews
-
-JOBS = [
-    ratings.validate_book_ratings, ratings.upsert_latest_ratings, ratings.upsert_book_catalog,
-    ratings.encode_ratings, ratings.join_actual_predicted, reviews.extract_keywords,
-    reviews.rate_reviews_by_naive_bayes, files.ingest_rating_lines, files.ingest_catalog_lines,
-]
+from pyspark.sql import functions as F
+
+from shelfwise.operators import latest, validation
+from shelfwise.plans import ratings, reviews
+from shelfwise.sources import landing
+from shelfwise.sources.tables import read_table
+
+# The steps before anything is written; a job's result is a plain scan of what it wrote.
+STEPS = {
+    "checked ratings": lambda s, d: validation.check_ratings(read_table(s, d, "book_ratings")),
+    "current ratings": lambda s, d: latest.current_ratings(ratings.valid_ratings(s, d)),
+    "current catalog": lambda s, d: latest.current_catalog(read_table(s, d, "books")),
+    "encoded ratings": ratings.encode_ratings,
+    "predicted ratings": ratings.join_actual_predicted,
+    "keywords": reviews.extract_keywords,
+    "derived ratings": reviews.bayes_ratings,
+    "rating lines": lambda s, d: landing.rating_lines(landing.feed_lines(read_table(s, d, "landing_lines"), "ratings"))[0],
+    "catalog lines": lambda s, d: landing.catalog_lines(landing.feed_lines(read_table(s, d, "landing_lines"), "catalog"))[0],
+}
 
 
 def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-@pytest.mark.parametrize("job", JOBS, ids=[j.__name__ for j in JOBS])
-def test_no_row_at_a_time_python(spark, sf_small, job):
-    plan = _plan(job(spark, sf_small))
-    assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+@pytest.mark.parametrize("step", STEPS)
+def test_no_row_at_a_time_python(spark, sf_small, step):
+    plan = _plan(STEPS[step](spark, sf_small))
+    assert "EvalPython" not in plan and "InPandas" not in plan and "Scan" in plan
+    assert step in ("encoded ratings", "predicted ratings") or "Project" in plan
 
 
 def test_feed_filter_and_columns_reach_the_scan(spark, sf_small):
-    plan = _plan(files.ingest_rating_lines(spark, sf_small))
+    plan = _plan(STEPS["rating lines"](spark, sf_small))
     pushed = plan.split("PushedFilters: [", 1)[1].split("]", 1)[0]
     assert "EqualTo(feed,ratings)" in pushed
+    late = _plan(read_table(spark, sf_small, "landing_lines").withColumn("feed", F.upper("feed")).where("feed = 'RATINGS'"))
+    assert "EqualTo(feed" not in late
     keywords = _plan(reviews.extract_keywords(spark, sf_small))
     assert "ReadSchema: struct<review_id:bigint,body:string>" in keywords
 
 
 def test_results_do_not_depend_on_input_partitioning(spark, sf_small):
     from shelfwise.operators import keywords as kw
-    from shelfwise.sources import landing
 
-    reviews = spark.read.parquet(f"{sf_small}/reviews.parquet")
-    shuffled = reviews.repartition(7, "votes")
-    idf_a, n_a = kw.fit_idf(reviews, "body")
+    table = spark.read.parquet(f"{sf_small}/reviews.parquet")
+    shuffled = table.repartition(7, "votes")
+    idf_a, n_a = kw.fit_idf(table, "body")
     idf_b, n_b = kw.fit_idf(shuffled, "body")
-    a = kw.extract_keywords(reviews, idf_a, n_a, ["review_id"], "body").select("review_id", "rank", "term")
+    a = kw.extract_keywords(table, idf_a, n_a, ["review_id"], "body").select("review_id", "rank", "term")
     b = kw.extract_keywords(shuffled, idf_b, n_b, ["review_id"], "body").select("review_id", "rank", "term")
     assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect()))
 
