@@ -1,44 +1,52 @@
-"""Keyword frequencies with a bounded error, for corpora too large for exact counts.
-
-Each map task counts the keywords of its own documents exactly and forwards only the
-terms whose local count exceeds ``error`` times its local number of documents; all
-other local counts are dropped before the shuffle. A term loses at most ``error x R_p``
-in each partition, so at most ``error x R`` in total (R = all documents): every
-estimate is within ``error x R`` of the true count and never above it. Reporting the
-terms with an estimate of at least ``error x R`` then includes every term with a true
-count of at least ``2 x error x R`` and none below ``error x R``.
-
-The keyword rows of one document must sit in one partition, as they do when they come
-from the per-document ranking of :func:`shelfwise.operators.keywords.extract_keywords`.
+"""Keyword frequencies with a bounded error and fixed memory, for corpora too large for exact counts.
+
+Each map task keeps a summary of at most ``2 m`` counters. When there are more, the (m+1)-th
+largest count is taken off all of them, and what falls to zero is dropped. Every such step takes
+as much off at least m + 1 terms at once, so over n keywords a term loses n / (m + 1) at most.
+Summaries are merged by adding their counters, which adds no further error.
+
+A document has a limited number of keywords, so m = keywords per document / ``error`` keeps every
+estimate within ``error x R`` of the true count (R = all documents), and never above it. The terms
+with an estimate of at least ``error x R`` then include every term with a true count of
+``2 x error x R`` or more, and none below ``error x R``.
 """
 
 from __future__ import annotations
 
-import numpy as np
+import math
+from collections.abc import Iterator
+
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfwise.operators.keywords import TOP_K
+
 ERROR = 0.0005
 
 
-def _local_heavy_terms(error: float):
-    def heavy(batches):
-        counts = pd.Series(dtype="int64")
-        docs = 0
-        for pdf in batches:
-            docs += int((pdf["rank"] == 1).sum())
-            counts = counts.add(pdf["term"].value_counts(), fill_value=0)
-        if counts.empty:
-            return
-        kept = counts[counts > error * docs]
-        yield pd.DataFrame({"term": kept.index.astype(str), "count": kept.to_numpy().astype(np.int64)})
+def summarised(terms: Iterator[pd.Series], most: int) -> Iterator[pd.Series]:
+    """Counts of the frequent terms, each too low by at most (number of terms) / (``most`` + 1)."""
+    counts = pd.Series(dtype="int64")
+    for some in terms:
+        counts = counts.add(some.value_counts(), fill_value=0)
+        if len(counts) > 2 * most:
+            counts = counts - counts.nlargest(most + 1).iloc[-1]
+            counts = counts[counts > 0]
+    yield counts
+
+
+def approx_keyword_frequencies(keywords: DataFrame, n_docs: int, error: float = ERROR, top_k: int = TOP_K) -> DataFrame:
+    """``term, freq_estimate`` for terms with an estimated count of at least ``error x n_docs``.
 
-    return heavy
+    ``keywords`` has at most ``top_k`` rows for each of the ``n_docs`` documents.
+    """
+    most = math.ceil(top_k / error)
 
+    def local(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for counts in summarised((part["term"] for part in parts), most):
+            yield pd.DataFrame({"term": counts.index.astype(str), "count": counts.to_numpy().astype("int64")})
 
-def approx_keyword_frequencies(keywords: DataFrame, n_docs: int, error: float = ERROR) -> DataFrame:
-    """``term, freq_estimate`` for terms with an estimated count of at least ``error x n_docs``."""
-    local = keywords.select("term", "rank").mapInPandas(_local_heavy_terms(error), "term string, count long")
-    merged = local.groupBy("term").agg(F.sum("count").alias("freq_estimate"))
+    merged = keywords.select("term").mapInPandas(local, "term string, count long").groupBy("term").agg(
+        F.sum("count").alias("freq_estimate"))
     return merged.where(F.col("freq_estimate") >= F.lit(error * n_docs))

@@ -8,7 +8,7 @@ never shuffles; only the catalog needs a merge by book id.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfwise.functions.parsing import (
@@ -32,19 +32,20 @@ def feed_lines(landing: DataFrame, feed: str) -> DataFrame:
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     """Text files under ``path`` as ``file_name, line_no, line``, lines numbered from 1.
 
-    Each file is read whole and split at line feeds only, so a carriage return stays
-    at the end of its line for the parsers to remove, and a final line feed does not
-    make an extra empty line. Suited to batch files of moderate size.
+    Large files are read in splits. Each split counts its lines, and its numbers start after
+    those of the splits before it. Lines end at line feeds only, so a carriage return stays
+    at the end of its line for the parsers to remove, and a final line feed does not make an
+    extra empty line.
     """
-    files = spark.read.text(path, wholetext=True).select(
-        F.col("_metadata.file_path").alias("file_name"), F.col("value")
+    lines = spark.read.text(path, lineSep="\n").select(
+        F.col("_metadata.file_path").alias("file_name"), F.col("_metadata.file_block_start").alias("_split"),
+        F.monotonically_increasing_id().alias("_at"), F.col("value").alias("line"))
+    earlier = Window.partitionBy("file_name").orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
+    starts = (
+        lines.groupBy("file_name", "_split").agg(F.min("_at").alias("first"), F.count(F.lit(1)).alias("n"))
+        .select("file_name", "_split", (F.coalesce(F.sum("n").over(earlier), F.lit(0)) + 1 - F.col("first")).alias("_shift"))
     )
-    body = F.when(F.col("value").endswith("\n"), F.expr("substring(value, 1, length(value) - 1)")).otherwise(
-        F.col("value")
-    )
-    return files.where(F.col("value") != "").select(
-        "file_name", F.posexplode(F.split(body, "\n", -1)).alias("pos", "line")
-    ).select("file_name", (F.col("pos") + 1).cast("long").alias("line_no"), "line")
+    return lines.join(starts, ["file_name", "_split"]).select("file_name", (F.col("_at") + F.col("_shift")).alias("line_no"), "line")
 
 
 def parse_rating_lines(lines: DataFrame) -> DataFrame:

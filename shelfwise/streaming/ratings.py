@@ -8,12 +8,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shelfwise.operators.latest import current_ratings
 from shelfwise.operators.validation import RATING_COLUMNS, VALID, check_ratings
-from shelfwise.session import path_exists
+from shelfwise.session import delete_folder, path_exists
 from shelfwise.sources.tables import SCHEMAS
-from shelfwise.streaming.common import read_batches, start, write_batch
+from shelfwise.streaming.common import batch_folder, start, write_batch
 
 PART = "ingest_part"
 HASH = "row_hash"
+BUCKET = "key_bucket"
 
 
 def rating_file_stream(spark: SparkSession, source_dir: str, files_per_batch: int | None = None) -> DataFrame:
@@ -28,7 +29,7 @@ def ingest_ratings(source: DataFrame, table_dir: str, quarantine_dir: str, check
                    partition_format: str = "yyyy-MM-dd", **trigger) -> StreamingQuery:
     """Validate arriving ratings; write each distinct valid row once, invalid ones to quarantine.
 
-    The table is partitioned by ingestion time formatted with ``partition_format``
+    The table is partitioned by ingestion time in UTC, formatted with ``partition_format``
     (one folder per day by default; a month suits sparse feeds). An exact repeat has
     the same ``ingested_at``, so it can only collide with rows of the same partition.
     Each batch is de-duplicated, then checked against just the partitions it touches:
@@ -46,7 +47,7 @@ def ingest_ratings(source: DataFrame, table_dir: str, quarantine_dir: str, check
             checked.where(F.col("reason") == VALID)
             .select(*RATING_COLUMNS)
             .dropDuplicates()
-            .withColumn(PART, F.date_format("ingested_at", partition_format))
+            .withColumn(PART, F.date_format(F.to_utc_timestamp("ingested_at", F.current_timezone()), partition_format))
             .withColumn(HASH, F.xxhash64(*RATING_COLUMNS))
             .persist()
         )
@@ -77,29 +78,64 @@ def read_ingested_ratings(spark: SparkSession, table_dir: str) -> DataFrame:
     return spark.read.parquet(table_dir).select(*RATING_COLUMNS)
 
 
-def upsert_current_ratings(source: DataFrame, log_dir: str, checkpoint_dir: str, **trigger) -> StreamingQuery:
+def _snapshot(spark: SparkSession, table_dir: str, before: int | None = None) -> dict[int, int]:
+    """The batch that last wrote each key bucket, by the latest committed snapshot (``before`` a batch)."""
+    if not path_exists(spark, f"{table_dir}/snapshots"):
+        return {}
+    found = spark.read.schema("bucket int, written_by long, batch_id long").parquet(f"{table_dir}/snapshots")
+    if before is not None:
+        found = found.where(F.col("batch_id") < before)
+    last = found.agg(F.max("batch_id")).first()[0]
+    return {} if last is None else {r["bucket"]: r["written_by"] for r in found.where(F.col("batch_id") == last).collect()}
+
+
+def _buckets(spark: SparkSession, table_dir: str, held: dict[int, int]) -> DataFrame:
+    """The current rows of the buckets in ``held``."""
+    if not held:
+        return spark.createDataFrame([], SCHEMAS["book_ratings"])
+    folders = [f"{batch_folder(table_dir + '/rows', written_by)}/{BUCKET}={bucket}" for bucket, written_by in held.items()]
+    return spark.read.schema(SCHEMAS["book_ratings"]).parquet(*folders)
+
+
+def upsert_current_ratings(source: DataFrame, table_dir: str, checkpoint_dir: str, buckets: int = 64, **trigger) -> StreamingQuery:
     """Merge arriving ratings into the current-ratings table (one row per user and book).
 
-    Each batch is reduced to its winners per key and written under its batch id. The
-    winner rule is associative, commutative and idempotent, so the current table is
-    the same rule over all batches (:func:`read_current_ratings`), whatever the batch
-    boundaries, order, lateness or replays.
+    The table lies in ``buckets`` by a hash of the key. A batch rewrites the buckets that it
+    touches, beside the old ones, and then commits a snapshot that lists which batch wrote each
+    bucket. So readers always see one whole state, and reading costs no more as history grows.
+    A replayed batch starts from the snapshot before it. The winner rule is a total order, so
+    the table doesn't depend on batch boundaries, order or lateness.
+
+    Folders that neither of the last two snapshots needs are deleted if this query wrote them.
+    Choose ``buckets`` so that one holds a few hundred MB; a table keeps its number.
     """
+    spark, own = source.sparkSession, set()
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        before = _snapshot(spark, table_dir, batch_id)
         checked = check_ratings(batch)
         valid = checked.where(F.col("reason") == VALID).select(*RATING_COLUMNS)
-        write_batch(current_ratings(valid), log_dir, batch_id)
+        bucket = F.pmod(F.xxhash64("user_no", "book_id"), F.lit(buckets)).cast("int")
+        touched = [r[0] for r in valid.select(bucket).distinct().collect()]
+        old = _buckets(spark, table_dir, {b: w for b, w in before.items() if b in touched})
+        merged = current_ratings(valid, old).withColumn(BUCKET, bucket)
+        merged.repartition(BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(batch_folder(f"{table_dir}/rows", batch_id))
+        after = before | dict.fromkeys(touched, batch_id)
+        listed = spark.createDataFrame(list(after.items()), "bucket int, written_by long").coalesce(1)
+        write_batch(listed, f"{table_dir}/snapshots", batch_id)
+        own.update((b, batch_id) for b in touched)
+        for b, written_by in own - set(after.items()) - set(before.items()):
+            delete_folder(spark, f"{batch_folder(table_dir + '/rows', written_by)}/{BUCKET}={b}")
+            own.discard((b, written_by))
 
     return start(source, handle, checkpoint_dir, **trigger)
 
 
-def read_current_ratings(spark: SparkSession, log_dir: str) -> DataFrame:
-    """The current ratings: the winner per user and book over every merged batch."""
-    return current_ratings(read_batches(spark, log_dir, SCHEMAS["book_ratings"]).select(*RATING_COLUMNS))
-
+def read_current_ratings(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The current ratings of the latest snapshot."""
+    return _buckets(spark, table_dir, _snapshot(spark, table_dir))
 
-def compact_current_ratings(spark: SparkSession, log_dir: str, out_dir: str) -> None:
-    """Write the current ratings as one table, for readers that should not reduce the log."""
-    read_current_ratings(spark, log_dir).write.mode("errorifexists").parquet(out_dir)
 
+def compact_current_ratings(spark: SparkSession, table_dir: str, out_dir: str) -> None:
+    """Write the current ratings as one plain table, for readers that don't know of snapshots."""
+    read_current_ratings(spark, table_dir).write.mode("errorifexists").parquet(out_dir)

@@ -1,9 +1,12 @@
+import math
 import random
+from collections import Counter
 
+import pandas as pd
 from pyspark.sql import functions as F
 
 from shelfwise.operators import keywords as kw
-from shelfwise.operators.frequent import approx_keyword_frequencies
+from shelfwise.operators.frequent import approx_keyword_frequencies, summarised
 from shelfwise.sources import landing
 from shelfwise.sources.sinks import append_rating_lines, write_keyword_list
 from shelfwise.sources.vocabulary import vocabulary_from_lines
@@ -28,6 +31,23 @@ def test_bounded_error_guarantees(spark):
         assert abs(est - exact[term]) <= error * n
 
 
+def test_default_error_holds_with_fixed_memory():
+    rng = random.Random(8)
+    n_docs, exact = 60_000, Counter()
+    most = math.ceil(10 / 0.0005)
+
+    def batches():
+        for _ in range(n_docs * 10 // 20_000):
+            some = [f"w{int(rng.paretovariate(0.5)) if i % 2 else rng.randrange(400_000)}" for i in range(20_000)]
+            exact.update(some)
+            yield pd.Series(some)
+
+    found = next(summarised(batches(), most))
+    assert len(exact) > 2 * most >= len(found)
+    for term, n in exact.items():
+        assert 0 <= n - found.get(term, 0) <= 0.0005 * n_docs
+
+
 def test_rating_lines_round_trip(spark, tmp_dir):
     # Derived ratings made up for the test, with keys that differ only by leading zeros.
     rows = [("u1", 10, 5), ("007", 2**40, 1), ("7", 3, 4), (None, 4, 5), ("x", None, 1)]

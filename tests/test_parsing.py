@@ -60,3 +60,20 @@ def test_text_files_keep_line_numbers_and_carriage_returns(spark, tmp_dir):
         fh.write("a,1,5\r\nb,2,4\n\nc,3,1\rx\n")
     got = sorted((r.line_no, r.line) for r in landing.read_text_lines(spark, tmp_dir).collect())
     assert got == [(1, "a,1,5\r"), (2, "b,2,4"), (3, ""), (4, "c,3,1\rx")]
+
+
+def test_large_text_files_are_numbered_across_splits(spark, tmp_dir):
+    want = []
+    for name, n in (("a.txt", 500), ("b.txt", 3), ("c.txt", 0)):
+        lines = [f"{i} " + "x" * (i * 7 % 40) + ("\r" if i % 3 else "") if i % 11 else "" for i in range(n)]
+        want += [(name, i + 1, line) for i, line in enumerate(lines)]
+        with open(f"{tmp_dir}/{name}", "w", newline="") as file:
+            file.write("".join(line + "\n" for line in lines))
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+    try:
+        lines = landing.read_text_lines(spark, tmp_dir)
+        assert spark.read.text(tmp_dir, lineSep="\n").rdd.getNumPartitions() > 5
+        assert sorted((r.file_name.rsplit("/", 1)[1], r.line_no, r.line) for r in lines.collect()) == want
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)

@@ -101,3 +101,20 @@ def test_compacted_current_ratings_equal_the_merged_log(spark, tmp_dir):
     rating_stream.compact_current_ratings(spark, log, out)
     got = sorted(map(tuple, spark.read.parquet(out).collect()), key=str)
     assert got == sorted(map(tuple, rating_stream.read_current_ratings(spark, log).collect()), key=str)
+
+
+def test_current_ratings_keep_one_state_whatever_is_replayed(spark, tmp_dir):
+    data = _ratings(spark)
+    src, table = f"{tmp_dir}/src", f"{tmp_dir}/table"
+    run = lambda ckpt: rating_stream.upsert_current_ratings(
+        rating_stream.rating_file_stream(spark, src, 1), table, f"{tmp_dir}/{ckpt}", buckets=2).awaitTermination()
+    want = sorted(map(tuple, current_ratings(valid_ratings(data)).collect()), key=str)
+    for part in (data.where("book_id = 1 or book_id is null"), data.where("book_id > 1")):
+        _land(part, src, 2)
+        run("ckpt")
+    assert sorted(map(tuple, rating_stream.read_current_ratings(spark, table).collect()), key=str) == want
+    # Without its checkpoint the stream replays every batch over the finished table.
+    run("lost")
+    assert sorted(map(tuple, rating_stream.read_current_ratings(spark, table).collect()), key=str) == want
+    # Each bucket is read from one folder, however many batches came before.
+    assert len({f.rsplit("/", 1)[0] for f in rating_stream.read_current_ratings(spark, table).inputFiles()}) <= 2
