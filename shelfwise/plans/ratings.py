@@ -250,8 +250,11 @@ def mse_with_repeated_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_top_books(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """As :func:`top_books`: the exact search skips enough books to need no approximation."""
-    return top_books(spark, tables_dir)
+    """Most of every indexed user's top-300 books under the formula model, from a fraction of all scores."""
+    from shelfwise.operators import clustered, retrieval
+
+    model, _, users, books = fixed_model(spark, tables_dir)
+    return retrieval.decode_top_books(clustered.likely_top_books(model.checkpoint()), users, books)
 
 
 def top_books(spark: SparkSession, tables_dir: str) -> DataFrame:
