@@ -18,9 +18,11 @@ from shelfwise.sources.tables import read_table
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that are not likely toxic, by a model learnt from the labelled ones."""
     model = plans.toxicity_model(spark, tables_dir)
-    keyed = docs.select(F.struct(*docs.columns).alias("doc"), "text")
-    scored = toxicity.toxicity(keyed, model, id_col="doc")
-    return scored.where("score < 0.5").select("doc.*")
+    # Columns go by number past the scorer, so their names don't matter.
+    names = [f"c{i}" for i in range(len(docs.columns))]
+    keyed = docs.select(F.struct(*[F.col(f"`{c}`").alias(n) for c, n in zip(docs.columns, names)]).alias("doc"), "text")
+    kept = toxicity.toxicity(keyed, model, id_col="doc").where("score < 0.5")
+    return kept.select(*[F.col(f"doc.{n}").alias(c) for c, n in zip(docs.columns, names)])
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -31,8 +33,10 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document of each group of near duplicates."""
-    gone = near_dedup.near_groups(docs).where("not kept").select("doc_id").distinct()
-    return docs.join(gone, "doc_id", "left_anti").select(docs.columns)
+    # Rows are numbered by their content, so that null and repeated ids are told apart.
+    keyed = docs.withColumn("_row", F.xxhash64("doc_id", "text"))
+    gone = near_dedup.near_groups(keyed.select("_row", "text"), id_col="_row").where("not kept").select("_row").distinct()
+    return keyed.join(gone, "_row", "left_anti").drop("_row")
 
 
 def remove_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
