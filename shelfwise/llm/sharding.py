@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.llm.rows import written
@@ -57,14 +57,15 @@ def shard(
     true where one text alone is above the limit and so has its shard to itself.
 
     Rows are hashed by id and text, so neither many rows with one id nor copies of one text
-    under different ids share a bucket for long. Rows that repeat both can't be told apart:
-    a number within the repeats, dealt over tasks, is hashed as well.
+    under different ids share a bucket for long. Rows that repeat both are numbered, and from
+    the second on the number is hashed as well. So the shards are the same on every run.
     """
     size = F.octet_length(F.coalesce(F.col(text_col), F.lit(""))).cast("long")
-    rows = written(docs.select(
-        F.col(id_col), size.alias("bytes"),
-        F.lpad(F.bin(F.xxhash64(F.col(id_col), F.col(text_col), F.monotonically_increasing_id())), HASH_BITS, "0").alias("bits"),
-    ), "hashed")
+    hashed = docs.select(F.col(id_col), size.alias("bytes"), F.xxhash64(F.col(id_col), F.col(text_col)).alias("hash"))
+    repeat = F.row_number().over(Window.partitionBy("hash").orderBy(id_col, "bytes"))
+    own = F.when(F.col("repeat") == 1, F.col("hash")).otherwise(F.xxhash64("hash", "repeat"))
+    rows = written(hashed.withColumn("repeat", repeat).select(
+        id_col, "bytes", F.lpad(F.bin(own), HASH_BITS, "0").alias("bits")), "hashed")
     cells = directory(rows.select("bits", "bytes"), limit)
     depths = [r.depth for r in cells.select(F.length("cell").alias("depth")).distinct().collect()]
     return (
