@@ -31,7 +31,7 @@ def span_digests(spans: Column, kinds: tuple[str, ...], base: tuple[str, ...]) -
 def scan_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where each document holds secrets, by format or by looking random."""
     docs = read_table(spark, tables_dir, "documents")
-    ratios = secret_scan.train(secret_scan.samples(docs))
+    ratios = secret_scan.train(secret_scan.samples(docs).unionByName(secret_scan.ordinary_numbers(spark)))
     found = docs.select("doc_id", secret_scan.secrets(F.col("text"), ratios).alias("found"))
     return found.select("doc_id", *span_digests(F.col("found"), secret_scan.KINDS, secret_scan.KINDS[:3]))
 
