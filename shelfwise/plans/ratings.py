@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.operators import factors, indexing, latest, validation
 from shelfwise.session import scratch_path
-from shelfwise.sources.tables import read_table
+from shelfwise.sources.tables import REQUEST_LOG, read_table
 
 LOG = logging.getLogger(__name__)
 
@@ -300,7 +300,7 @@ def answer_book_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     model_dir = scratch_path(spark, "factor-model")
     run_train_als(spark, tables_dir, model_dir)
-    return answer_from_model(read_table(spark, tables_dir, "recommend_requests"), model_dir)
+    return answer_from_model(read_table(spark, tables_dir, REQUEST_LOG), model_dir)
 
 
 def books_from_model(asked: DataFrame, model_dir: str) -> DataFrame:

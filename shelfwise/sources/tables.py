@@ -4,6 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+#: The log of requests for book lists.
+REQUEST_LOG = "recommend_requests"
+
 SCHEMAS = {
     "book_ratings": "user_no string, book_id bigint, rating int, rated_at timestamp, "
     "ingested_at timestamp, channel string",
@@ -13,7 +16,7 @@ SCHEMAS = {
     "pub_year int, price double, updated_at timestamp",
     "landing_lines": "file_name string, line_no bigint, feed string, line string",
     "edited_vocabulary": "line_no int, line string",
-    "recommend_requests": "request_id bigint, requested_at timestamp, userno string, client string",
+    REQUEST_LOG: "request_id bigint, requested_at timestamp, userno string, client string",
 }
 
 

@@ -7,7 +7,9 @@ import os
 
 import duckdb
 
-TABLES = ["book_ratings", "reviews", "books", "landing_lines", "edited_vocabulary", "recommend_requests"]
+from shelfwise.sources.tables import SCHEMAS
+
+TABLES = list(SCHEMAS)
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:

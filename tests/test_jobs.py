@@ -9,6 +9,7 @@ from shelfwise.operators import validation
 from shelfwise.operators.text_model import TextModel
 from shelfwise.plans import files, ratings, reviews
 from shelfwise.sources import landing
+from shelfwise.sources.tables import REQUEST_LOG
 
 
 def _rows(df):
@@ -119,7 +120,7 @@ def test_exported_list_reads_back_as_the_frequency_vocabulary(spark, sf_small, t
 
 def test_requests_match_user_keys_exactly(spark, sf_small):
     answers = ratings.answer_book_requests(spark, sf_small)
-    requests = spark.read.parquet(f"{sf_small}/recommend_requests.parquet")
+    requests = spark.read.parquet(f"{sf_small}/{REQUEST_LOG}.parquet")
     assert answers.count() == requests.count()
     users = {r.user_no for r in ratings.build_user_index(spark, sf_small).collect()}
     for r in answers.select("userno", "known", "recommendations").collect():
