@@ -85,7 +85,7 @@ def held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
 
 
-def toxicity_model(spark: SparkSession, tables_dir: str, most_labels: int = 20_000) -> toxicity.Model:
+def toxicity_model(spark: SparkSession, tables_dir: str, most_labels: int = 5_000) -> toxicity.Model:
     """Learnt from ``most_labels`` of the labelled documents that aren't held out, chosen by a hash of their ids.
 
     So few ids can be sent to every task, and no other document is shuffled.

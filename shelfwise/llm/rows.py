@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from shelfwise.session import delete_folder, scratch_path
 
 
-#: The scratch tables of every :func:`settled` step under way, innermost last.
+#: The scratch tables of every :func:`discarded` step under way, innermost last.
 STEPS: ContextVar[tuple[list[str], ...]] = ContextVar("steps", default=())
 
 
@@ -27,18 +28,26 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def settled(spark: SparkSession, make: Callable[[], DataFrame], name: str) -> DataFrame:
-    """Writes what ``make`` returns, then deletes the scratch tables that it wrote on the way."""
+@contextmanager
+def discarded(spark: SparkSession) -> Iterator[None]:
+    """Deletes the scratch tables written in the block once it has ended well."""
     outer, made = STEPS.get(), []
     STEPS.set((*outer, made))
     try:
-        df = make()
+        yield
     finally:
         STEPS.set(outer)
-    result = written(df, name)
     for path in made:
         delete_folder(spark, path)
-    return result
+
+
+def settled(spark: SparkSession, make: Callable[[], DataFrame], name: str) -> DataFrame:
+    """Writes what ``make`` returns, then deletes the scratch tables that it wrote on the way."""
+    outer = STEPS.get()
+    with discarded(spark):
+        df = make()
+        STEPS.set(outer)
+        return written(df, name)
 
 
 def row_key(id_col: str, text_col: str) -> Column:

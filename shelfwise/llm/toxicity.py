@@ -4,7 +4,7 @@ Two words are similar if they share subsequences of three characters; each gap w
 costs a factor. So ``id.iot`` is close to ``idiot``. Letters that stand alone one after another,
 as in ``i d i o t`` or ``i..d..i..o..t``, are read as a word too. Landmark words span the space in which
 the machine is trained; its weights are then folded into one weight for each subsequence,
-which scores long texts quickly.
+which scores long texts quickly. A text is as toxic as its most toxic words, taken together.
 """
 
 from __future__ import annotations
@@ -18,12 +18,14 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.llm.rows import written
+from shelfwise.llm.rows import discarded, written
 
 LETTERS = 64
 DECAY = 0.6
 #: How far the third character of a subsequence may lie from its first; beyond, the factor is below 0.004.
 SPAN = 12
+#: So many different words, the most toxic ones, decide on a text: one alone may look like an insult by chance.
+WITNESSES = 2
 #: Three or more letters with something else than letters between all of them.
 SPELLED = re.compile(r"(?<![^\W\d_])[^\W\d_](?:[\W\d_]++[^\W\d_](?![^\W\d_])){2,}+")
 APART = re.compile(r"[\W\d_]+")
@@ -91,7 +93,7 @@ class Model:
     offset: float = 0.0
 
     def margin(self, text: str | None) -> float:
-        """The largest margin of the text's words; for a text without words, -1."""
+        """The mean margin of the text's most toxic words; for each that is missing, -1."""
         text = codes(with_spelled_words(text or ""))
         starts = np.flatnonzero((text[:-1] == 0) & (text[1:] != 0))
         if not len(starts):
@@ -101,30 +103,41 @@ class Model:
             at_each[at] += factor * self.weights[what]
         spaces = np.flatnonzero(text == 0)
         sizes = spaces[np.searchsorted(spaces, starts + 1)] - starts - 1
-        return float((np.add.reduceat(at_each, starts) / norms(sizes)).max() + self.bias)
+        # Repeats of a word have one margin, and count once.
+        of_words = np.unique((np.add.reduceat(at_each, starts) / norms(sizes)).round(9))[-WITNESSES:] + self.bias
+        return float((of_words.sum() - (WITNESSES - len(of_words))) / WITNESSES)
 
     def score(self, margin: np.ndarray) -> np.ndarray:
         return 1 / (1 + np.exp(-np.clip(self.slope * margin + self.offset, -50, 50)))
 
 
-def support_vectors(x: np.ndarray, toxic: np.ndarray, clean: np.ndarray, cost: float, rounds: int = 30) -> np.ndarray:
+def support_vectors(examples: DataFrame, size: int, cost: float, rounds: int = 30) -> np.ndarray:
     """Weights and, last, bias of a linear machine with squared hinge loss, by Newton's method.
 
-    Each row of ``x`` counts ``toxic`` times as an example of one side and ``clean`` times of the other.
+    Each row of ``examples`` is a ``vector`` of ``size`` half-precision numbers and counts
+    ``toxic`` times as an example of one side and ``clean`` times of the other. Every step
+    reads all rows; tasks return sums only, whose size depends on ``size`` alone.
     """
-    w, ridge = np.zeros(x.shape[1] + 1), np.eye(x.shape[1] + 1)
-    ridge[-1, -1] = 1e-6
-    for done in range(rounds):
-        curve, pull = ridge.copy(), np.zeros(len(w))
-        for at in range(0, len(x), 4000):
-            a = np.column_stack([x[at : at + 4000], np.ones(len(x[at : at + 4000]))]).astype(float)
+    def sums(parts: Iterator[pd.DataFrame], w: np.ndarray) -> Iterator[pd.DataFrame]:
+        curve, pull = np.zeros((size + 1, size + 1)), np.zeros(size + 1)
+        for part in parts:
+            x = np.frombuffer(b"".join(part["vector"]), np.float16).reshape(len(part), size)
+            a = np.column_stack([x, np.ones(len(x))]).astype(float)
             margin = a @ w
-            up, down = cost * toxic[at : at + 4000] * (margin < 1), cost * clean[at : at + 4000] * (margin > -1)
+            up, down = cost * part["toxic"].to_numpy() * (margin < 1), cost * part["clean"].to_numpy() * (margin > -1)
             curve += (a * (up + down)[:, None]).T @ a
             pull += a.T @ (up - down)
-        step = np.linalg.solve(curve, pull) - w
-        w += step * (1.0 if done < 15 else 0.5)
-        if np.abs(step).max() < 1e-6:
+        yield pd.DataFrame({"curve": [curve.tobytes()], "pull": [pull.tobytes()]})
+
+    w, ridge = np.zeros(size + 1), np.eye(size + 1)
+    ridge[-1, -1] = 1e-6
+    few = examples.coalesce(32)
+    for done in range(rounds):
+        parts = few.mapInPandas(lambda rows, w=w: sums(rows, w), "curve binary, pull binary").collect()
+        curve = sum((np.frombuffer(p.curve).reshape(ridge.shape) for p in parts), ridge)
+        step = np.linalg.solve(curve, sum(np.frombuffer(p.pull) for p in parts)) - w
+        w = w + step * (1.0 if done < 15 else 0.5)
+        if np.abs(step).max() < 1e-4:
             break
     return w
 
@@ -148,55 +161,68 @@ def margins(texts: DataFrame, model: Model, schema: str) -> DataFrame:
     return texts.mapInPandas(score, schema)
 
 
-def train(
-    labelled: DataFrame, most_texts: int = 20_000, most_words: int = 30_000, landmarks: int = 256, cost: float = 1.0,
-) -> Model:
+def train(labelled: DataFrame, most_texts: int = 5_000, landmarks: int = 256, cost: float = 1.0) -> Model:
     """Learns from labelled sentences or texts (``text``, ``label`` 0 or 1).
 
     Of more than ``most_texts`` different texts, about so many are used, chosen by a hash. Each
-    counts as often as it is labelled. Of their words, the ``most_words`` that most of them
-    hold are used. Each word counts as often as texts of either label hold it, so words that
-    toxic texts alone hold stand out. Half the landmarks are those, half are frequent words
-    of the others. Rows without text or label are left out.
+    counts as often as it is labelled. All their words of 2 to 60 characters are examples: of
+    toxicity, as often as toxic texts hold them, if these are more than four times as many as the
+    clean ones; and of clean words, as often as clean texts hold them. Half the landmarks are
+    words that toxic texts alone hold, half are frequent words of the others. How toxic words
+    make a toxic text is then learnt from whole texts. Rows without text or label are left out.
     With one label only, every score is that label's share.
     """
-    chosen = labelled.where("text is not null and label is not null").select("text", F.col("label").cast("int").alias("label"))
-    share = most_texts / max(chosen.select(F.xxhash64("text")).distinct().count(), 1)
-    if share < 1:
-        chosen = chosen.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000))
-    chosen = written(chosen.groupBy("text").agg(F.sum("label").alias("toxic"), F.count("*").alias("n")), "labelled")
-    toxic, n = chosen.agg(F.sum("toxic"), F.sum("n")).first()
-    total = {0: (n or 0) - (toxic or 0), 1: toxic or 0}
-    if not total[0] or not total[1]:
-        return Model(np.zeros(LETTERS**3), 0.0, 0.0, 30.0 if total[1] else -30.0)
-    words = (
-        chosen.select("toxic", "n", F.explode(F.array_distinct(F.split(F.lower("text"), r"\s+"))).alias("word"))
+    with discarded(labelled.sparkSession):
+        chosen = labelled.where("text is not null and label is not null").select("text", F.col("label").cast("int").alias("label"))
+        share = most_texts / max(chosen.select(F.xxhash64("text")).distinct().count(), 1)
+        if share < 1:
+            chosen = chosen.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000))
+        chosen = written(chosen.groupBy("text").agg(F.sum("label").alias("toxic"), F.count("*").alias("n")), "labelled")
+        toxic, n = chosen.agg(F.sum("toxic"), F.sum("n")).first()
+        if not toxic or toxic == n:
+            return Model(np.zeros(LETTERS**3), 0.0, 0.0, 30.0 if toxic else -30.0)
+        model = word_machine(chosen, max(1.0, toxic / (n - toxic)), landmarks, cost)
+        seen = margins(chosen, model, "toxic bigint, n bigint, margin double").toPandas()
+    model.slope, model.offset = logistic(seen["margin"].to_numpy(), seen["toxic"].to_numpy(float), seen["n"].to_numpy(float))
+    return model
+
+
+def word_machine(texts: DataFrame, odds: float, landmarks: int, cost: float) -> Model:
+    """The machine that tells toxic words from others, by how many texts (``n``, ``toxic`` of them so) hold each.
+
+    Where toxic texts are the majority, ``odds`` to one, they must hold a toxic word so much more often.
+    """
+    words = written(
+        texts.select("toxic", "n", F.explode(F.array_distinct(F.split(F.lower("text"), r"\s+"))).alias("word"))
         .where(F.length("word").between(2, 60)).groupBy("word")
-        .agg(F.sum("toxic").alias("toxic"), F.sum("n").alias("n"))
-        .orderBy(F.desc("n"), "word").limit(most_words).toPandas()
-    )
-    toxic, clean = words["toxic"].to_numpy(float), (words["n"] - words["toxic"]).to_numpy(float)
-    tells = toxic / total[1] / ((clean + 1) / total[0]) * (toxic >= 2)
-    chosen_words = np.unique(np.concatenate([np.argsort(-tells, kind="stable")[: landmarks // 2], np.argsort(-clean, kind="stable")[: landmarks // 2]]))
-    names = words["word"].tolist()
-    among, basis = features([names[i] for i in chosen_words])
+        .agg(F.sum("toxic").cast("double").alias("toxic"), F.sum(F.col("n") - F.col("toxic")).cast("double").alias("clean")), "words")
+    tells = F.col("toxic") / (F.col("clean") + 1) / odds
+    telling = words.where("toxic >= 2").orderBy(tells.desc(), "word").limit(landmarks // 2)
+    frequent = words.orderBy(F.desc("clean"), "word").limit(landmarks // 2)
+    among, basis = features(sorted({row.word for row in telling.union(frequent).collect()}))
     values, vectors = np.linalg.eigh((basis @ basis.T).astype(float))
     good = values > 1e-3
     project = basis.T @ (vectors[:, good] / np.sqrt(values[good])).astype(np.float32)
-    x = np.concatenate([features(names[i : i + 2000], among)[1] @ project for i in range(0, len(names), 2000)])
-    balance = total[0] / total[1]
-    w = support_vectors(x, toxic * (tells > balance), clean, cost)
+
+    def placed(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for part in parts:
+            for at in range(0, len(part), 1000):
+                rows = part.iloc[at : at + 1000]
+                x = (features(rows["word"].tolist(), among)[1] @ project).astype(np.float16)
+                yield rows[["toxic", "clean"]].assign(vector=[v.tobytes() for v in x])
+
+    examples = words.withColumn("toxic", F.when(tells > 4, F.col("toxic")).otherwise(0.0)).where("toxic > 0 or clean > 0")
+    spread = examples.repartition(texts.sparkSession.sparkContext.defaultParallelism, "word")
+    w = support_vectors(written(spread.mapInPandas(placed, "toxic double, clean double, vector binary"), "vectors"), int(good.sum()), cost)
     model = Model(np.zeros(LETTERS**3), float(w[-1]))
     model.weights[among] = project @ w[:-1]
-    seen = margins(chosen, model, "toxic bigint, n bigint, margin double").toPandas()
-    model.slope, model.offset = logistic(seen["margin"].to_numpy(), seen["toxic"].to_numpy(float), seen["n"].to_numpy(float))
     return model
 
 
 def toxicity(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The id and ``score`` (0 to 1, higher: more likely toxic) of every row.
 
-    The whole text counts: its score is that of its most toxic word. Null and empty texts
+    The whole text counts: its most toxic words, wherever they are, decide. Null and empty texts
     are scored like a text without words.
     """
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))

@@ -1,5 +1,6 @@
 """Each corpus operator against a brute-force version, on small rows with odd ones among them."""
 
+import itertools
 import random
 from collections import defaultdict
 
@@ -260,6 +261,40 @@ def test_toxicity_finds_held_out_and_disguised_insults(spark):
     assert score("") < 0.5 and score(None) < 0.5
 
 
+def test_margins_equal_a_count_of_all_subsequences():
+    rng = np.random.default_rng(4)
+    model = toxicity.Model(rng.normal(size=toxicity.LETTERS**3), 0.25)
+
+    def of_word(word):
+        x, total, size = toxicity.codes(word), 0.0, 0.0
+        for i, j, k in itertools.combinations(range(len(x)), 3):
+            if k - i <= toxicity.SPAN:
+                factor = toxicity.DECAY ** (k - i - 2)
+                total += factor * model.weights[(x[i] * toxicity.LETTERS + x[j]) * toxicity.LETTERS + x[k]]
+                size += factor**2
+        return total / size**0.5 + model.bias
+
+    for text in ("ka", "mo ti ka", "ka ka\tka", "Über-Größe 漢字 a1b2 " + "long" * 20, " \n one\u3000two  "):
+        best = sorted({w.lower(): of_word(w) for w in text.split()}.values())[-2:]
+        assert model.margin(text) == pytest.approx(np.mean(([-1.0] + best)[-2:]))
+    assert model.margin(None) == model.margin(" ") == -1
+
+
+def test_support_vectors_reach_the_least_loss(spark):
+    rng = np.random.default_rng(5)
+    x = rng.normal(size=(300, 4)).astype(np.float16)
+    toxic, clean = (x[:, 0] > 0.5) * rng.integers(0, 4, 300).astype(float), rng.integers(0, 3, 300).astype(float)
+    rows = [(float(t), float(c), bytearray(v.tobytes())) for t, c, v in zip(toxic, clean, x)]
+    examples = spark.createDataFrame(rows, "toxic double, clean double, vector binary").repartition(5)
+    w = toxicity.support_vectors(examples, 4, 1.0)
+
+    def loss(w):
+        margin = x.astype(float) @ w[:-1] + w[-1]
+        return w[:-1] @ w[:-1] + toxic @ np.maximum(1 - margin, 0) ** 2 + clean @ np.maximum(1 + margin, 0) ** 2
+
+    assert all(loss(w) <= loss(w + step) for step in rng.normal(size=(200, 5)) * 0.01)
+
+
 def test_a_text_labelled_very_often_is_learnt_from_once(spark, monkeypatch):
     # Made-up sentences for the test.
     rows = [(f"{words(9, i)} {'idiot' if i % 4 == 0 else 'ka'}", int(i % 4 == 0)) for i in range(80)] + [("ka mo idiot", 1)] * 300
