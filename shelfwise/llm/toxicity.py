@@ -10,7 +10,7 @@ which scores long texts quickly. A text is as toxic as its most toxic words, tak
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -92,20 +92,33 @@ class Model:
     slope: float = 1.0
     offset: float = 0.0
 
-    def margin(self, text: str | None) -> float:
-        """The mean margin of the text's most toxic words; for each that is missing, -1."""
-        text = codes(with_spelled_words(text or ""))
-        starts = np.flatnonzero((text[:-1] == 0) & (text[1:] != 0))
-        if not len(starts):
-            return -1.0
+    def of_words(self, words: list[str]) -> np.ndarray:
+        """The margin of each word."""
+        text = codes(" ".join(words))
         at_each = np.zeros(len(text))
         for at, what, factor in subsequences(text):
             at_each[at] += factor * self.weights[what]
         spaces = np.flatnonzero(text == 0)
-        sizes = spaces[np.searchsorted(spaces, starts + 1)] - starts - 1
-        # Repeats of a word have one margin, and count once.
-        of_words = np.unique((np.add.reduceat(at_each, starts) / norms(sizes)).round(9))[-WITNESSES:] + self.bias
-        return float((of_words.sum() - (WITNESSES - len(of_words))) / WITNESSES)
+        return np.add.reduceat(at_each, spaces[:-1]) / norms(np.diff(spaces) - 1) + self.bias
+
+    def margins(self, texts: Sequence[str | None]) -> np.ndarray:
+        """For each text, the mean margin of its most toxic words; for each that is missing, -1.
+
+        A word that many of the texts hold is looked at once.
+        """
+        known, made = {}, np.full((len(texts), WITNESSES), -1.0)
+        for start in range(0, len(texts), 500):
+            held = [set(with_spelled_words(t or "").lower().split()) for t in texts[start : start + 500]]
+            new = list(set().union(*held) - known.keys())
+            for at in range(0, len(new), 2000):
+                known.update(zip(new[at : at + 2000], self.of_words(new[at : at + 2000]).tolist()))
+            for row, words in enumerate(held, start):
+                best = np.sort(np.fromiter(map(known.__getitem__, words), float, len(words)))[-WITNESSES:]
+                made[row, : len(best)] = best
+        return made.mean(axis=1)
+
+    def margin(self, text: str | None) -> float:
+        return float(self.margins([text])[0])
 
     def score(self, margin: np.ndarray) -> np.ndarray:
         return 1 / (1 + np.exp(-np.clip(self.slope * margin + self.offset, -50, 50)))
@@ -156,7 +169,7 @@ def margins(texts: DataFrame, model: Model, schema: str) -> DataFrame:
     """The columns of ``texts`` but ``text``, and ``margin``."""
     def score(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in parts:
-            yield part.drop(columns="text").assign(margin=[model.margin(t) for t in part["text"]])
+            yield part.drop(columns="text").assign(margin=model.margins(part["text"].tolist()))
 
     return texts.mapInPandas(score, schema)
 
