@@ -41,12 +41,13 @@ def learn_words(docs: DataFrame, text: str, least_docs: int = 5, cohesion: int =
     total, size = docs.count(), F.length("x")
     longer = counts.where(size > 2).select("n", F.explode(F.array(
         F.expr("substring(x, 2)"), F.expr("left(x, length(x) - 1)"))).alias("word"))
-    neighbours = longer.groupBy("word").agg(F.max("n").alias("beside"))
+    # The strings are far more than Spark infers from the size of the texts, so no join may broadcast them.
+    neighbours = longer.groupBy("word").agg(F.max("n").alias("beside")).hint("merge")
     words = counts.where((F.col("n") >= least_docs) & size.between(2, LONGEST)).withColumnsRenamed({"x": "word"})
     free = words.join(neighbours, "word", "left").where(F.coalesce("beside", F.lit(0)) * 2 <= F.col("n"))
     cuts = free.select("word", "n", F.explode(F.sequence(F.lit(1), F.length("word") - 1)).alias("at")).select(
         "word", "n", F.expr("left(word, at)").alias("a"), F.expr("substring(word, at + 1)").alias("b"))
-    part = lambda name: counts.select(F.col("x").alias(name), F.col("n").cast("decimal(19,0)").alias(f"n_{name}"))
+    part = lambda name: counts.select(F.col("x").alias(name), F.col("n").cast("decimal(19,0)").alias(f"n_{name}")).hint("merge")
     holds = F.col("n").cast("decimal(19,0)") * total >= F.col("n_a") * F.col("n_b") * cohesion
     return cuts.join(part("a"), "a").join(part("b"), "b").groupBy("word", F.col("n").alias("n_docs")).agg(
         F.bool_and(holds).alias("holds")).where("holds").select("word", "n_docs")
