@@ -79,7 +79,7 @@ def with_word_tokens(docs: DataFrame, keys: list[str], text: str, words: DataFra
     A document meets only the words that occur in it, by a join on the word, so the list of
     words may have any size. ``keys`` identify a document. A NULL text has no tokens.
     """
-    own = docs.select(*keys, F.explode(grams(F.col(text), range(2, LONGEST + 1))).alias("word")).join(words, "word").groupBy(*keys).agg(
+    own = docs.select(*keys, F.explode(grams(F.col(text), range(2, LONGEST + 1))).alias("word")).join(words.hint("shuffle_hash"), "word").groupBy(*keys).agg(
         F.collect_list("word").alias("_words"), F.collect_list("n_docs").alias("_counts"))
 
     def split(parts: Iterator[tuple[pd.Series, pd.Series, pd.Series]]) -> Iterator[pd.Series]:

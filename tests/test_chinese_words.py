@@ -58,3 +58,13 @@ def test_word_keywords_ignore_latin_case(spark):
     words = spark.createDataFrame([("故事", 5)], "word string, n_docs long")
     tokens = {r.review_id: r.tokens for r in chinese_words.with_word_tokens(docs, ["review_id"], "t", words).collect()}
     assert tokens[1] == tokens[2] == ["great", "plot", "故事"]
+
+
+def test_counted_strings_are_never_broadcast(spark):
+    """Their number is unknown when the joins are planned, and can be far beyond what a driver holds."""
+    docs = spark.createDataFrame([(i, "图书很好看") for i in range(6)], "id int, body string")  # made up for the test
+    words = chinese_words.learn_words(docs, "body")
+    split = chinese_words.with_word_tokens(docs, ["id"], "body", words)
+    for plan in (words, split):
+        joins = [line for line in plan._jdf.queryExecution().sparkPlan().toString().splitlines() if "Join" in line and "[id#" not in line]
+        assert joins and not [line for line in joins if "Broadcast" in line]
