@@ -144,3 +144,10 @@ def test_checked_ratings_table_in_one_pass(spark, tmp_dir):
     validation.write_checked_ratings(df, f"{tmp_dir}/checked")
     assert validation.read_checked_valid(spark, f"{tmp_dir}/checked").count() == 1
     assert validation.read_checked_quarantine(spark, f"{tmp_dir}/checked").count() == 2
+
+
+def test_training_lets_go_of_earlier_iterations(spark):
+    """What an iteration shuffled stays on disk for as long as the model depends on it."""
+    rows = spark.createDataFrame([(u, b, 1 + (u + b) % 5) for u in range(12) for b in range(6)], "user_id int, book_idx int, rating int")
+    few, many = (factors.train_als(rows, rank=2, blocks=2, max_iter=n).rdd.toDebugString().count(b"CoGroupedRDD") for n in (4, 10))
+    assert few == many
