@@ -2,8 +2,8 @@
 
 Documents are rows with one or more key columns and a text column. Term frequencies
 are counted inside each row (sorted tokens, run lengths), so no token is shuffled;
-the IDF lookup is an equi-join on the term, and the per-document top 10 is a ranked
-window whose group limit Spark applies before the shuffle.
+the IDF lookup is a hash join on the term, and the per-document top 10 is a ranked
+window over documents that are brought together first.
 """
 
 from __future__ import annotations
@@ -70,9 +70,10 @@ def extract_keywords(docs: DataFrame, idf: DataFrame, n_docs: int, keys: Sequenc
     """
     tf = term_frequencies(docs, keys, text, carry, split)
     unseen = math.log(n_docs + 1) + 1
-    weighted = tf.join(idf.select("term", "idf"), "term", "left").withColumn(
-        "weight", F.col("tf") * F.coalesce(F.col("idf"), F.lit(unseen))
-    )
+    # The terms of all documents stream past the IDF, so a task holds and sorts none of them there.
+    weighted = tf.join(idf.select("term", "idf").hint("shuffle_hash"), "term", "left").select(
+        *keys, *carry, "term", (F.col("tf") * F.coalesce(F.col("idf"), F.lit(unseen))).alias("weight")
+    ).repartition(*keys)
     order = Window.partitionBy(*keys).orderBy(F.desc(F.round("weight", 9)), F.asc("term"))
     ranked = weighted.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top_k)
     return ranked.select(*keys, F.col("rank").cast("int").alias("rank"), "term", "weight", *carry)

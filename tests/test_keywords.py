@@ -46,3 +46,12 @@ def test_vocabulary_joins(spark):
     assert sorted(tuple(r) for r in kw.without_known_terms(docs, keywords, vocab, ["id"]).collect()) == [(2, 1), (4, 0)]
     freqs = kw.keyword_frequencies(keywords)
     assert {r.term: r.term_id for r in kw.top_vocabulary(freqs, size=2).collect()} == {"a": 0, "b": 1}
+
+
+def test_terms_of_all_documents_are_looked_up_without_sorting_them(spark):
+    docs = spark.createDataFrame([(1, "good plot good"), (2, "plot twist"), (3, None)], "id long, body string")
+    idf, n_docs = kw.fit_idf(docs, "body")
+    found = kw.extract_keywords(docs, idf.checkpoint(), n_docs, ["id"], "body")
+    assert "SortMergeJoin" not in found._jdf.queryExecution().executedPlan().toString()
+    assert [tuple(r) for r in found.select("id", "rank", "term").orderBy("id", "rank").collect()] == [
+        (1, 1, "good"), (1, 2, "plot"), (2, 1, "twist"), (2, 2, "plot")]
