@@ -87,8 +87,8 @@ def solve_user_vectors(encoded: DataFrame, factors: DataFrame, rank: int = 10, r
     """``user_id, n_ratings, features``: each user's best vector for the given book vectors.
 
     It solves (V'V + reg n I) u = V'r over the user's n ratings r and their books' vectors V,
-    as a step of ALS does. The products are summed by component, so a user with very many
-    ratings is reduced before the shuffle.
+    as a step of ALS does. The products are summed by component where all ratings of a user
+    have come together, so a task holds the sums of its own users only.
     """
     rows, columns = np.triu_indices(rank)
     b = [F.col("b")[i].cast("double") for i in range(rank)]
@@ -100,7 +100,9 @@ def solve_user_vectors(encoded: DataFrame, factors: DataFrame, rank: int = 10, r
         left += reg * n.to_numpy()[:, None, None] * np.eye(rank)
         return pd.Series(list(np.linalg.solve(left, np.stack(weighted)[:, :, None])[:, :, 0]))
 
-    sums = encoded.join(book_vectors(factors), "book_idx").groupBy("user_id").agg(
+    vectors = book_vectors(factors).hint("shuffle_hash")
+    rated = encoded.join(vectors, "book_idx").select("user_id", "rating", "b").repartition("user_id")
+    sums = rated.groupBy("user_id").agg(
         F.count("*").alias("n_ratings"),
         F.array(*[F.sum(b[i] * b[j]) for i, j in zip(rows.tolist(), columns.tolist(), strict=True)]).alias("products"),
         F.array(*[F.sum(x * F.col("rating")) for x in b]).alias("weighted"))

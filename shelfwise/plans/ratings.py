@@ -420,7 +420,9 @@ def run_refresh_users(ratings: DataFrame, recent: DataFrame, model_dir: str, out
     recent = recent.select("user_no").distinct()
     indexing.extend_user_index(users, recent).write.mode("errorifexists").parquet(f"{out_dir}/user_index")
     users = ratings.sparkSession.read.parquet(f"{out_dir}/user_index")
-    encoded = indexing.encode_ratings(ratings.join(recent, "user_no", "left_semi"), users, books)
+    # The ratings stream past hash tables of users and books, so no task sorts its share of them.
+    wanted = ratings.join(recent.hint("shuffle_hash"), "user_no", "left_semi")
+    encoded = indexing.encode_ratings(wanted, users.hint("shuffle_hash"), books.hint("shuffle_hash"))
     solved = factors.solve_user_vectors(encoded, model).join(users, "user_id")
     solved.write.mode("errorifexists").parquet(f"{out_dir}/refreshed")
     solved = ratings.sparkSession.read.parquet(f"{out_dir}/refreshed").select(

@@ -151,3 +151,13 @@ def test_training_lets_go_of_earlier_iterations(spark):
     rows = spark.createDataFrame([(u, b, 1 + (u + b) % 5) for u in range(12) for b in range(6)], "user_id int, book_idx int, rating int")
     few, many = (factors.train_als(rows, rank=2, blocks=2, max_iter=n).rdd.toDebugString().count(b"CoGroupedRDD") for n in (4, 10))
     assert few == many
+
+
+def test_a_task_sums_up_only_its_own_users(spark):
+    encoded = spark.createDataFrame([(0, 0, 5), (0, 1, 3), (1, 0, 4)], "user_id int, book_idx int, rating int")
+    model = spark.createDataFrame([("book", i, [float(i + 1)] * 10) for i in range(2)], "side string, id int, features array<float>")
+    solved = factors.solve_user_vectors(encoded, model)
+    # The plan lists the last step first: no shuffle follows the first sums.
+    later = solved._jdf.queryExecution().executedPlan().toString().split("partial_sum")[0]
+    assert "Exchange" not in later
+    assert {r.user_id: r.n_ratings for r in solved.collect()} == {0: 2, 1: 1}
