@@ -20,6 +20,8 @@ from shelfwise.sources.vocabulary import number_terms
 
 TOP_K = 10
 VOCABULARY_SIZE = 1000
+#: A task ranks the terms of about this many documents at most.
+DOCS_PER_TASK = 100_000
 
 
 def as_given(column: Column) -> Column:
@@ -73,7 +75,10 @@ def extract_keywords(docs: DataFrame, idf: DataFrame, n_docs: int, keys: Sequenc
     # The terms of all documents stream past the IDF, so a task holds and sorts none of them there.
     weighted = tf.join(idf.select("term", "idf").hint("shuffle_hash"), "term", "left").select(
         *keys, *carry, "term", (F.col("tf") * F.coalesce(F.col("idf"), F.lit(unseen))).alias("weight")
-    ).repartition(*keys)
+    )
+    tasks = n_docs // DOCS_PER_TASK
+    few = tasks <= int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    weighted = weighted.repartition(*keys) if few else weighted.repartition(tasks, *keys)
     order = Window.partitionBy(*keys).orderBy(F.desc(F.round("weight", 9)), F.asc("term"))
     ranked = weighted.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top_k)
     return ranked.select(*keys, F.col("rank").cast("int").alias("rank"), "term", "weight", *carry)

@@ -55,3 +55,11 @@ def test_terms_of_all_documents_are_looked_up_without_sorting_them(spark):
     assert "SortMergeJoin" not in found._jdf.queryExecution().executedPlan().toString()
     assert [tuple(r) for r in found.select("id", "rank", "term").orderBy("id", "rank").collect()] == [
         (1, 1, "good"), (1, 2, "plot"), (2, 1, "twist"), (2, 2, "plot")]
+
+
+def test_a_task_ranks_no_more_documents_as_their_number_grows(spark):
+    docs = spark.createDataFrame([(1, "good plot good"), (2, "plot twist")], "id long, body string")
+    idf, _ = kw.fit_idf(docs, "body")
+    found = kw.extract_keywords(docs, idf, 30 * kw.DOCS_PER_TASK, ["id"], "body")
+    assert found.rdd.getNumPartitions() == 30
+    assert found.count() == 4
