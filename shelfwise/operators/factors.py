@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.functions.vectors import dot
-from shelfwise.session import checkpoint_root
+from shelfwise.session import scratch_path
 
 # Moduli of the formula model's first nine components.
 FORMULA_PRIMES = [7, 11, 13, 17, 19, 23, 29, 31, 37]
@@ -36,14 +36,16 @@ def train_als(encoded: DataFrame, rank: int = 10, max_iter: int = 10, reg: float
     the shuffle partitions. Pinning it and ``seed`` makes a fit repeat exactly.
 
     Every second iteration is checkpointed, so that the vectors shuffled before it are deleted.
+    A fit runs the joins behind its ratings twice, so these are written to a scratch table first.
     """
-    checkpoint_root(encoded.sparkSession)
+    spark, table = encoded.sparkSession, scratch_path(encoded.sparkSession, "encoded-ratings")
+    encoded.select("user_id", "book_idx", F.col("rating").cast("float").alias("rating")).write.parquet(table)
     als = ALS(
         rank=rank, maxIter=max_iter, regParam=reg, implicitPrefs=interest, alpha=1.0, nonnegative=False,
         userCol="user_id", itemCol="book_idx", ratingCol="rating", seed=seed,
         numUserBlocks=blocks, numItemBlocks=blocks, coldStartStrategy="drop", checkpointInterval=2,
     )
-    model = als.fit(encoded.select("user_id", "book_idx", F.col("rating").cast("float").alias("rating")))
+    model = als.fit(spark.read.schema("user_id int, book_idx int, rating float").parquet(table))
     return factor_table(model.userFactors, model.itemFactors)
 
 

@@ -161,3 +161,18 @@ def test_a_task_sums_up_only_its_own_users(spark):
     later = solved._jdf.queryExecution().executedPlan().toString().split("partial_sum")[0]
     assert "Exchange" not in later
     assert {r.user_id: r.n_ratings for r in solved.collect()} == {0: 2, 1: 1}
+
+
+def test_a_fit_computes_its_ratings_only_once(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    @F.udf("int")
+    def counted(rating):
+        seen.add(1)
+        return rating
+
+    # Ratings made up for the test.
+    encoded = spark.range(60).select(
+        (F.col("id") % 7).cast("int").alias("user_id"), (F.col("id") % 11).cast("int").alias("book_idx"), counted(F.col("id") % 5 + 1).alias("rating")).repartition(3)
+    factors.train_als(encoded, max_iter=1).count()
+    assert seen.value == 60
