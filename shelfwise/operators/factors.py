@@ -127,12 +127,15 @@ def predict_pairs(encoded: DataFrame, factors: DataFrame) -> DataFrame:
     return score_rows(pairs, factors).select("user_id", "book_idx", "prediction")
 
 
-def join_actual_predicted(encoded: DataFrame, factors: DataFrame) -> DataFrame:
+def join_actual_predicted(encoded: DataFrame, factors: DataFrame, predicted: DataFrame | None = None) -> DataFrame:
     """Every rating row with its pair's prediction: a pair rated k times gives k rows.
 
     The prediction depends only on the pair, so scoring each rating row directly equals
-    joining the rows to the distinct-pair predictions, with one shuffle fewer.
+    joining the rows to the distinct-pair predictions, with one shuffle fewer. If those are
+    at hand as ``predicted``, they are joined, which moves no vectors.
     """
+    if predicted is not None:
+        return encoded.join(predicted, ["user_id", "book_idx"]).select("user_id", "book_idx", "rating", "prediction")
     return score_rows(encoded.select("user_id", "book_idx", "rating"), factors).select(
         "user_id", "book_idx", "rating", "prediction"
     )

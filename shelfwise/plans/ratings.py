@@ -442,9 +442,12 @@ def run_evaluate_model(spark: SparkSession, tables_dir: str, model_dir: str, out
     model drop out. ``repeated_pairs`` weighs a pair rated k times k squared times.
     """
     model, users, books = load_factor_model(spark, model_dir)
-    encoded = indexing.encode_ratings(valid_ratings(spark, tables_dir), users, books)
+    # Both outputs need the encoded ratings, so they are written to a scratch table first.
+    table = scratch_path(spark, "encoded-ratings")
+    indexing.encode_ratings(valid_ratings(spark, tables_dir), users, books).write.parquet(table)
+    encoded = spark.read.parquet(table)
     factors.predict_pairs(encoded, model).write.mode("overwrite").parquet(f"{out_dir}/predictions")
-    predicted = factors.join_actual_predicted(encoded, model)
+    predicted = factors.join_actual_predicted(encoded, model, spark.read.parquet(f"{out_dir}/predictions"))
     predicted.join(users, "user_id").join(books, "book_idx").write.mode("overwrite").parquet(f"{out_dir}/actual_predicted")
     joined = spark.read.parquet(f"{out_dir}/actual_predicted")
     error = factors.mse_with_repeated_pairs(joined) if repeated_pairs else factors.training_mse(joined)

@@ -176,3 +176,11 @@ def test_a_fit_computes_its_ratings_only_once(spark):
         (F.col("id") % 7).cast("int").alias("user_id"), (F.col("id") % 11).cast("int").alias("book_idx"), counted(F.col("id") % 5 + 1).alias("rating")).repartition(3)
     factors.train_als(encoded, max_iter=1).count()
     assert seen.value == 60
+
+
+def test_ratings_join_predictions_made_before(spark, small):
+    enc, model = indexing.encode_ratings(*small), _rank2_model(spark)
+    model = model.unionByName(spark.createDataFrame([("user", 2, [1.0, 1.0])], model.schema))
+    joined = factors.join_actual_predicted(enc, model, factors.predict_pairs(enc, model))
+    assert sorted(map(tuple, joined.collect())) == sorted(map(tuple, factors.join_actual_predicted(enc, model).collect()))
+    assert joined.count() == len(RATINGS)
