@@ -12,10 +12,10 @@ from shelfwise.sources.tables import SCHEMAS
 TABLES = list(SCHEMAS)
 
 
-def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
+def duck(tables_dir: str, more: tuple[str, ...] = ()) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for t in TABLES:
+    for t in [*TABLES, *more]:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{os.path.join(tables_dir, t)}.parquet')")
     return con
 
