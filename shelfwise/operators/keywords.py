@@ -21,7 +21,7 @@ from shelfwise.sources.vocabulary import number_terms
 TOP_K = 10
 VOCABULARY_SIZE = 1000
 #: A task ranks the terms of about this many documents at most.
-DOCS_PER_TASK = 100_000
+DOCS_PER_TASK = 25_000
 
 
 def as_given(column: Column) -> Column:
@@ -77,7 +77,8 @@ def extract_keywords(docs: DataFrame, idf: DataFrame, n_docs: int, keys: Sequenc
         *keys, *carry, "term", (F.col("tf") * F.coalesce(F.col("idf"), F.lit(unseen))).alias("weight")
     )
     tasks = n_docs // DOCS_PER_TASK
-    few = tasks <= int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Few documents are left to adaptive execution, which would put more and more of many into one task.
+    few = tasks <= docs.sparkSession.sparkContext.defaultParallelism
     weighted = weighted.repartition(*keys) if few else weighted.repartition(tasks, *keys)
     order = Window.partitionBy(*keys).orderBy(F.desc(F.round("weight", 9)), F.asc("term"))
     ranked = weighted.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top_k)

@@ -63,3 +63,12 @@ def test_a_task_ranks_no_more_documents_as_their_number_grows(spark):
     found = kw.extract_keywords(docs, idf, 30 * kw.DOCS_PER_TASK, ["id"], "body")
     assert found.rdd.getNumPartitions() == 30
     assert found.count() == 4
+
+
+def test_many_documents_are_spread_however_many_shuffle_partitions_there_are(spark):
+    docs = spark.createDataFrame([(1, "good plot good"), (2, "plot twist")], "id long, body string")
+    idf, _ = kw.fit_idf(docs, "body")
+    # Six tasks are more than the cores, but fewer than the session's eight shuffle partitions.
+    found = kw.extract_keywords(docs, idf, 6 * kw.DOCS_PER_TASK, ["id"], "body")
+    assert found.rdd.getNumPartitions() == 6
+    assert found.count() == 4
