@@ -15,6 +15,8 @@ from shelfwise.streaming.common import batch_folder, start, write_batch
 PART = "ingest_part"
 HASH = "row_hash"
 BUCKET = "key_bucket"
+#: Up to this many hashes of repeated rows are broadcast.
+BROADCAST_REPEATS = 200_000
 
 
 def rating_file_stream(spark: SparkSession, source_dir: str, files_per_batch: int | None = None) -> DataFrame:
@@ -41,6 +43,7 @@ def ingest_ratings(source: DataFrame, table_dir: str, quarantine_dir: str, check
     spark = source.sparkSession
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        suspects = None
         checked = check_ratings(batch)
         write_batch(checked.where(F.col("reason") != VALID), quarantine_dir, batch_id)
         fresh = (
@@ -58,8 +61,11 @@ def ingest_ratings(source: DataFrame, table_dir: str, quarantine_dir: str, check
             new_rows = fresh
             if path_exists(spark, table_dir):
                 existing = spark.read.parquet(table_dir).where(F.col(PART).isin(parts))
-                suspects = fresh.join(existing.select(PART, HASH), [PART, HASH], "left_semi")
-                matches = existing.join(F.broadcast(suspects.select(PART, HASH).distinct()), [PART, HASH], "left_semi")
+                suspects = fresh.join(existing.select(PART, HASH), [PART, HASH], "left_semi").select(PART, HASH).distinct()
+                suspects = suspects.persist()
+                # A feed that is delivered again repeats all of its rows, which are too many for a broadcast.
+                few = suspects.count() <= BROADCAST_REPEATS
+                matches = existing.join(F.broadcast(suspects) if few else suspects, [PART, HASH], "left_semi")
                 same = [fresh[c].eqNullSafe(matches[c]) for c in RATING_COLUMNS]
                 new_rows = fresh.join(matches, same, "left_anti")
             # One task per touched partition, so a batch adds one file per partition.
@@ -67,6 +73,8 @@ def ingest_ratings(source: DataFrame, table_dir: str, quarantine_dir: str, check
             clustered.write.mode("append").partitionBy(PART).parquet(table_dir)
         finally:
             fresh.unpersist()
+            if suspects is not None:
+                suspects.unpersist()
 
     return start(source, handle, checkpoint_dir, **trigger)
 

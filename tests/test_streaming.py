@@ -45,6 +45,20 @@ def test_ingest_ratings_exactly_once_across_restart(spark, tmp_dir):
     assert got == want
 
 
+def test_a_feed_delivered_again_is_not_broadcast(spark, tmp_dir, monkeypatch):
+    monkeypatch.setattr(rating_stream, "BROADCAST_REPEATS", 1)
+    hinted, hint = [], F.broadcast
+    monkeypatch.setattr(F, "broadcast", lambda df: hinted.append(df) or hint(df))
+    data = _ratings(spark)
+    src, table, quarantine, ckpt = (f"{tmp_dir}/{n}" for n in ("src", "table", "quarantine", "ckpt"))
+    for _ in range(2):
+        _land(data, src, 1)
+        rating_stream.ingest_ratings(rating_stream.rating_file_stream(spark, src, 1), table, quarantine, ckpt).awaitTermination()
+    got = sorted(map(tuple, rating_stream.read_ingested_ratings(spark, table).collect()), key=str)
+    assert got == sorted(map(tuple, valid_ratings(data).distinct().collect()), key=str)
+    assert not hinted
+
+
 def test_upsert_stream_equals_batch_merge(spark, tmp_dir):
     data = _ratings(spark)
     src, log, ckpt = (f"{tmp_dir}/{n}" for n in ("src", "log", "ckpt"))
